@@ -32,11 +32,7 @@ from hackney.operators.ranking import sequence_key
 from hackney.schemas import FACT_COLUMNS
 
 
-def dim_date(trips: DataFrame) -> DataFrame:
-    """One row per calendar day with at least one pickup."""
-    days = trips.select(F.to_date("pickup_at").alias("date_day")).where(
-        F.col("date_day").isNotNull()
-    ).distinct()
+def _date_rows(days: DataFrame) -> DataFrame:
     return days.select(
         date_int_key("date_day").alias("date_key"),
         "date_day",
@@ -47,6 +43,14 @@ def dim_date(trips: DataFrame) -> DataFrame:
     )
 
 
+def dim_date(trips: DataFrame) -> DataFrame:
+    """One row per calendar day with at least one pickup."""
+    days = trips.select(F.to_date("pickup_at").alias("date_day")).where(
+        F.col("date_day").isNotNull()
+    ).distinct()
+    return _date_rows(days)
+
+
 def dim_service_type(trips: DataFrame) -> DataFrame:
     """Non-blank normalized services numbered alphabetically from 1.
 
@@ -131,6 +135,42 @@ def fact_trips(trips: DataFrame, service_dim: DataFrame, zone_dim: DataFrame) ->
     return keyed.select(*FACT_COLUMNS)
 
 
+def trip_members(trips: DataFrame) -> DataFrame:
+    """Distinct dimension members per feed slice, with their trip counts.
+
+    One pass over the trips yields a summary whose size is bounded by the
+    number of days, labels and vendors of each slice, not by trips.  The
+    date, service, payment and vendor dimensions are distinct projections of
+    it, so a reloaded slice only needs its own members recomputed.
+    """
+    return trips.groupBy(
+        "source_month",
+        "service_type",
+        F.when(present_text("service_type"), normalize_text("service_type")).alias("service_name"),
+        F.to_date("pickup_at").alias("date_day"),
+        payment_label("payment_type").alias("payment_type"),
+        vendor_text("vendor_id").alias("vendor_id"),
+    ).agg(F.count(F.lit(1)).cast("bigint").alias("trips"))
+
+
+def dims_from_members(members: DataFrame) -> dict[str, DataFrame]:
+    """The date, service, payment and vendor dimensions from slice members."""
+    days = members.select("date_day").where(F.col("date_day").isNotNull()).distinct()
+    services = (
+        members.select(F.col("service_name").alias("service_type"))
+        .where(F.col("service_type").isNotNull())
+        .distinct()
+    )
+    labels = members.select("payment_type").distinct()
+    vendors = members.select("vendor_id").distinct()
+    return {
+        "dim_date": _date_rows(days),
+        "dim_service_type": sequence_key(services, "service_type", "service_type_key"),
+        "dim_payment_type": labels.select(hash_key("payment_type").alias("payment_type_key"), "payment_type"),
+        "dim_vendor": vendors.select(hash_key("vendor_id").alias("vendor_key"), "vendor_id"),
+    }
+
+
 @dataclass(frozen=True)
 class Gold:
     """The five dimensions and the fact, as DataFrames (stored or derived)."""

@@ -255,3 +255,150 @@ def gold_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def trip_count_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     m = mart(spark, source_dir)
     return audit.trip_count_reconciliation(m.bronze_trips, m.gold.fact_trips, m.gold.dim_service_type)
+
+
+# Jobs that store tables -------------------------------------------------
+#
+# Each run writes below a fresh folder of the session's shared checkpoint
+# folder and returns what it stored, read back.
+
+
+def _warehouse(spark: SparkSession, purpose: str):
+    from hackney.jobs.mart import Warehouse
+    from hackney.session import fresh_dir
+
+    return Warehouse(fresh_dir(spark, purpose))
+
+
+def _feeds(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    from hackney.sources.feeds import FEED_TABLES, table_path
+
+    return {service: spark.read.parquet(table_path(source_dir, t)) for service, t in FEED_TABLES.items()}
+
+
+def ingest_trip_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
+    from hackney.jobs.ingest import load_trip_slices
+
+    wh = _warehouse(spark, "ingest")
+    return load_trip_slices(spark, _feeds(spark, source_dir), wh.raw_trips, FIRST_LOAD_TS)
+
+
+def _reloaded(spark: SparkSession, source_dir: str, purpose: str):
+    from hackney.jobs.ingest import load_trip_slices
+    from hackney.sources.feeds import table_path
+
+    wh = _warehouse(spark, purpose)
+    load_trip_slices(spark, _feeds(spark, source_dir), wh.raw_trips, FIRST_LOAD_TS)
+    reissue = spark.read.parquet(table_path(source_dir, "green_trips_reissue"))
+    raw = load_trip_slices(spark, {"green": reissue}, wh.raw_trips, RELOAD_TS)
+    return wh, raw, reissue
+
+
+def reload_trip_slice(spark: SparkSession, source_dir: str) -> DataFrame:
+    _, raw, _ = _reloaded(spark, source_dir, "reload")
+    return raw
+
+
+def load_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    _, raw, _ = _reloaded(spark, source_dir, "coverage")
+    return audit.load_coverage(raw)
+
+
+def ingest_zone_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    from hackney.jobs.ingest import load_zone_lookup
+    from hackney.sources.feeds import ZONE_TABLE, table_path
+
+    wh = _warehouse(spark, "zones")
+    return load_zone_lookup(spark, spark.read.parquet(table_path(source_dir, ZONE_TABLE)), wh.raw_zones)
+
+
+def preview_bronze_rows(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    return ingest_trip_feeds(spark, source_dir).limit(n)
+
+
+def publish_silver_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    from hackney.jobs import mart as mart_jobs
+
+    wh = _warehouse(spark, "silver")
+    mart_jobs.load_delivery(spark, source_dir, wh, FIRST_LOAD_TS)
+    return mart_jobs.publish_silver_views(spark, wh)["silver_trips_enriched"]
+
+
+def build_gold_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    from hackney.jobs import mart as mart_jobs
+
+    wh = _warehouse(spark, "gold")
+    mart_jobs.load_delivery(spark, source_dir, wh, FIRST_LOAD_TS)
+    views = mart_jobs.publish_silver_views(spark, wh)
+    gold, _ = mart_jobs.build_gold_mart(spark, views["silver_trips"], views["silver_zones"], wh)
+    return gold.fact_trips
+
+
+def refresh_trip_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    from hackney.jobs import mart as mart_jobs
+
+    return mart_jobs.refresh_trip_mart(spark, source_dir, _warehouse(spark, "mart"), FIRST_LOAD_TS)
+
+
+def refresh_gold_after_reload(spark: SparkSession, source_dir: str) -> DataFrame:
+    from hackney.jobs import mart as mart_jobs
+    from hackney.jobs.ingest import load_trip_slices
+    from hackney.sources.feeds import table_path
+
+    wh = _warehouse(spark, "regold")
+    mart_jobs.refresh_trip_mart(spark, source_dir, wh, FIRST_LOAD_TS)
+    reissue = spark.read.parquet(table_path(source_dir, "green_trips_reissue"))
+    load_trip_slices(spark, {"green": reissue}, wh.raw_trips, RELOAD_TS)
+    slices = [(r[0], "green") for r in reissue.select("feed_month").distinct().collect()]
+    gold, _ = mart_jobs.refresh_gold_after_reload(spark, wh, slices)
+    return gold.fact_trips
+
+
+def quarantine_rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    from hackney.jobs import mart as mart_jobs
+
+    wh = _warehouse(spark, "quarantine")
+    return mart_jobs.quarantine_rejected_trips(spark, mart(spark, source_dir).bronze_trips, wh)
+
+
+def layout_fact_by_pickup_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    from hackney.jobs.layout import store_fact_by_pickup_month
+    from hackney.session import fresh_dir
+
+    fact = mart(spark, source_dir).gold.fact_trips
+    return store_fact_by_pickup_month(spark, fact, fresh_dir(spark, "fact_by_month"))
+
+
+def layout_zone_buckets(spark: SparkSession, source_dir: str, buckets: int = 8) -> DataFrame:
+    import uuid
+
+    from hackney.jobs.layout import store_zone_buckets
+    from hackney.session import fresh_dir
+
+    table = f"dim_zone_buckets_{uuid.uuid4().hex[:8]}"
+    dim = mart(spark, source_dir).gold.dim_zone
+    return store_zone_buckets(spark, dim, buckets, table, fresh_dir(spark, "zone_buckets"))
+
+
+def layout_dims_by_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    from hackney.jobs.layout import store_dims_by_value
+    from hackney.session import fresh_dir
+
+    g = mart(spark, source_dir).gold
+    _, payment = store_dims_by_value(
+        spark,
+        g.dim_service_type,
+        g.dim_payment_type,
+        fresh_dir(spark, "service_by_value"),
+        fresh_dir(spark, "payment_by_value"),
+    )
+    return payment
+
+
+def clean_passenger_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
+    from hackney.jobs.passengers import clean_passenger_numbers as clean
+    from hackney.session import fresh_dir
+    from hackney.sources.feeds import table_path
+
+    manifest = spark.read.parquet(table_path(source_dir, "passenger_manifest"))
+    return clean(spark, manifest, fresh_dir(spark, "passenger_numbers"))

@@ -135,3 +135,78 @@ PASSENGER_NUMBERS = (
     ("SibSp", "int"),
     ("Survived", "int"),
 )
+
+# Gold tables as stored, in column order.
+DIM_DATE = T.StructType(
+    [
+        T.StructField("date_key", T.IntegerType()),
+        T.StructField("date_day", T.DateType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("month", T.IntegerType()),
+        T.StructField("day", T.IntegerType()),
+        T.StructField("day_of_week", T.IntegerType()),
+    ]
+)
+DIM_SERVICE_TYPE = T.StructType(
+    [T.StructField("service_type_key", T.LongType()), T.StructField("service_type", T.StringType())]
+)
+DIM_PAYMENT_TYPE = T.StructType(
+    [T.StructField("payment_type_key", T.StringType()), T.StructField("payment_type", T.StringType())]
+)
+DIM_VENDOR = T.StructType(
+    [T.StructField("vendor_key", T.StringType()), T.StructField("vendor_id", T.StringType())]
+)
+DIM_ZONE = T.StructType(
+    [
+        T.StructField("zone_key", T.StringType()),
+        T.StructField("location_id", T.IntegerType()),
+        T.StructField("borough", T.StringType()),
+        T.StructField("zone", T.StringType()),
+        T.StructField("service_zone", T.StringType()),
+    ]
+)
+FACT_TRIPS = T.StructType(
+    [
+        T.StructField("trip_fact_key", T.StringType()),
+        T.StructField("service_type_key", T.LongType()),
+        T.StructField("payment_type_key", T.StringType()),
+        T.StructField("vendor_key", T.StringType()),
+        T.StructField("pickup_date_key", T.IntegerType()),
+        T.StructField("pu_location_key", T.StringType()),
+        T.StructField("do_location_key", T.StringType()),
+        T.StructField("source_month", T.StringType()),
+        T.StructField("ingest_ts", T.TimestampType()),
+        T.StructField("pickup_at", T.TimestampNTZType()),
+        T.StructField("dropoff_at", T.TimestampNTZType()),
+        T.StructField("passenger_count", MONEY),
+        T.StructField("trip_distance", MONEY),
+        T.StructField("trip_duration_min", T.DoubleType()),
+        T.StructField("fare_amount", MONEY),
+        T.StructField("extra", MONEY),
+        T.StructField("mta_tax", MONEY),
+        T.StructField("tip_amount", MONEY),
+        T.StructField("tolls_amount", MONEY),
+        T.StructField("total_amount", MONEY),
+    ]
+)
+# Dimension members seen per feed slice: the small summary the dimensions
+# are rebuilt from without rescanning every trip.
+TRIP_MEMBERS = T.StructType(
+    [
+        T.StructField("source_month", T.StringType()),
+        T.StructField("service_type", T.StringType()),
+        T.StructField("service_name", T.StringType()),
+        T.StructField("date_day", T.DateType()),
+        T.StructField("payment_type", T.StringType()),
+        T.StructField("vendor_id", T.StringType()),
+        T.StructField("trips", T.LongType()),
+    ]
+)
+GOLD_SCHEMAS = {
+    "dim_date": DIM_DATE,
+    "dim_service_type": DIM_SERVICE_TYPE,
+    "dim_payment_type": DIM_PAYMENT_TYPE,
+    "dim_vendor": DIM_VENDOR,
+    "dim_zone": DIM_ZONE,
+    "fact_trips": FACT_TRIPS,
+}
