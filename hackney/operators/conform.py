@@ -64,10 +64,15 @@ def check_service(service_type: str) -> str:
 def add_lineage(
     df: DataFrame,
     service_type: str,
-    load_ts: dt.datetime,
+    load_ts: dt.datetime | Column,
     month_column: str = "feed_month",
 ) -> DataFrame:
-    """Stamp the service, the feed month each row arrived in, and the load instant."""
+    """Stamp the service, the feed month each row arrived in, and the load instant.
+
+    ``load_ts`` is a fixed instant for a batch load, or a column such as
+    ``current_timestamp()``, which a streaming query evaluates once per
+    micro-batch.
+    """
     service = check_service(service_type)
     if month_column not in df.columns:
         raise ValueError(f"feed batch has no {month_column!r} column")
@@ -75,7 +80,7 @@ def add_lineage(
         {
             "service_type": F.lit(service),
             "source_month": F.col(month_column).cast("string"),
-            "ingest_ts": F.lit(load_ts).cast("timestamp"),
+            "ingest_ts": (load_ts if isinstance(load_ts, Column) else F.lit(load_ts)).cast("timestamp"),
         }
     )
 
@@ -83,7 +88,7 @@ def add_lineage(
 def conform_feed(
     df: DataFrame,
     service_type: str,
-    load_ts: dt.datetime,
+    load_ts: dt.datetime | Column,
     month_column: str = "feed_month",
 ) -> DataFrame:
     """A raw monthly feed batch in the 28-column raw trip layout."""

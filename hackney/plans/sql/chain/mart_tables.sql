@@ -2,7 +2,9 @@
 -- (yellow_trips, green_trips, taxi_zones), written for DuckDB as common
 -- table expressions.  Each query file appends its final SELECT to this
 -- chain; the load instant matches the replay instant of hackney.runs.
-WITH bronze AS (
+-- The bronze CTE may be swapped for the one in reloaded_bronze.sql, which
+-- replaces the green slices the re-delivery covers.
+WITH delivered AS (
     SELECT
         'yellow' AS service_type,
         CAST(feed_month AS VARCHAR) AS source_month,
@@ -65,6 +67,9 @@ WITH bronze AS (
         CAST(trip_type AS DECIMAL(18,4))
     FROM green_trips
 ),
+bronze AS (
+    SELECT * FROM delivered
+),
 timed AS (
     SELECT
         *,

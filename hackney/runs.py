@@ -402,3 +402,45 @@ def clean_passenger_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
 
     manifest = spark.read.parquet(table_path(source_dir, "passenger_manifest"))
     return clean(spark, manifest, fresh_dir(spark, "passenger_numbers"))
+
+
+# Streaming loads --------------------------------------------------------
+
+
+def _feed_paths(source_dir: str) -> dict[str, str]:
+    from hackney.sources.feeds import FEED_TABLES, table_path
+
+    return {service: table_path(source_dir, t) for service, t in FEED_TABLES.items()}
+
+
+def stream_trip_feeds_to_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    from hackney.session import fresh_dir
+    from hackney.streaming import feeds as streams
+
+    root = fresh_dir(spark, "stream_raw")
+    query = streams.stream_feeds_to_raw(spark, _feed_paths(source_dir), f"{root}/raw", f"{root}/checkpoint")
+    query.awaitTermination()
+    return streams.read_streamed_raw(spark, f"{root}/raw")
+
+
+def stream_silver_with_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    from hackney.session import fresh_dir
+    from hackney.streaming import feeds as streams
+
+    root = fresh_dir(spark, "stream_silver")
+    query = streams.stream_silver_with_quarantine(
+        spark, _feed_paths(source_dir), f"{root}/silver", f"{root}/quarantine", f"{root}/checkpoint"
+    )
+    query.awaitTermination()
+    columns = mart(spark, source_dir).silver_trips.columns
+    return streams.read_batched(spark, f"{root}/silver", columns)
+
+
+def stream_hourly_zone_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    from hackney.session import fresh_dir
+    from hackney.streaming import feeds as streams
+
+    root = fresh_dir(spark, "stream_hourly")
+    query = streams.stream_hourly_zone_counts(spark, _feed_paths(source_dir), f"{root}/counts", f"{root}/checkpoint")
+    query.awaitTermination()
+    return streams.current_hourly_counts(spark, f"{root}/counts")

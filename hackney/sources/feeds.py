@@ -110,3 +110,19 @@ def read_zone_file(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """A headed CSV with inferred column types."""
     return spark.read.csv(path, header=True, inferSchema=True, escape='"')
+
+
+def stream_source_path(spark: SparkSession, path: str) -> str:
+    """A path a streaming file source accepts for ``path``.
+
+    Streaming sources read folders or glob patterns.  A folder is used as
+    it is; a single delivered file is addressed by a glob matching only it
+    (its first character as a one-letter class).
+    """
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return path
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return f"{folder}/[{name[0]}]{name[1:]}"
