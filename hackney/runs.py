@@ -444,3 +444,47 @@ def stream_hourly_zone_counts(spark: SparkSession, source_dir: str) -> DataFrame
     query = streams.stream_hourly_zone_counts(spark, _feed_paths(source_dir), f"{root}/counts", f"{root}/checkpoint")
     query.awaitTermination()
     return streams.current_hourly_counts(spark, f"{root}/counts")
+
+
+# Network and models -----------------------------------------------------
+
+
+def zone_flow_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    from hackney.plans.network import zone_flow_rank as rank
+    from hackney.session import shared_dir
+
+    shared_dir(spark)
+    return rank(mart(spark, source_dir).silver_trips)
+
+
+def passenger_survival_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    from hackney.plans.models import passenger_survival_model as fit_and_predict
+    from hackney.sources.feeds import table_path
+
+    return fit_and_predict(spark.read.parquet(table_path(source_dir, "passenger_manifest")))
+
+
+def trip_duration_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    from hackney.plans.models import trip_duration_model as fit_and_predict
+
+    return fit_and_predict(mart(spark, source_dir).silver_trips)
+
+
+def feed_window(trips: DataFrame) -> tuple[dt.datetime, dt.datetime]:
+    """From the first day of the earliest feed month to the first day after
+    the latest feed month."""
+    from pyspark.sql import functions as F
+
+    first, last = trips.agg(F.min("source_month"), F.max("source_month")).first()
+    start = dt.datetime.strptime(first, "%Y-%m")
+    y, m = (int(x) for x in last.split("-"))
+    end = dt.datetime(y + (m // 12), m % 12 + 1, 1)
+    return start, end
+
+
+def zone_demand_forecast(spark: SparkSession, source_dir: str, days: int = 7) -> DataFrame:
+    from hackney.plans.models import zone_demand_forecast as forecast
+
+    trips = mart(spark, source_dir).silver_trips
+    start, end = feed_window(trips)
+    return forecast(trips, start, end, days)
