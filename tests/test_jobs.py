@@ -113,10 +113,9 @@ def test_fact_by_month_prunes_partitions(spark, scratch):
     assert {r["pickup_month"] for r in stored.collect()} == {202101, 202102}
     feb = read_fact_range(spark, path, dt.datetime(2021, 2, 1), dt.datetime(2021, 3, 1))
     plan = feb._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "pickup_month" in plan
+    assert "PartitionFilters: [isnotnull(pickup_month" in plan
+    assert "(pickup_month#" in plan and ">= 202102" in plan and "<= 202102" in plan
     assert feb.count() == 1
-    files = feb.inputFiles()
-    assert files and all("pickup_month=202102" in f for f in files)
 
 
 def test_bucketed_zones_and_value_partitions(spark, scratch):
@@ -138,4 +137,6 @@ def test_bucketed_zones_and_value_partitions(spark, scratch):
     s, p = store_dims_by_value(spark, service, payment, f"{scratch}/svc", f"{scratch}/pay")
     assert sorted(map(tuple, s.collect())) == [(1, "green"), (2, "yellow")]
     card = p.where(F.col("payment_type") == "card")
-    assert all("payment_type=card" in f for f in card.inputFiles())
+    plan = card._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(payment_type" in plan and "= card)" in plan
+    assert [r["payment_type_key"] for r in card.collect()] == ["h1"]
