@@ -47,7 +47,7 @@ class Mart:
     def bronze_zones(self) -> DataFrame:
         zones = read_zone_file(self.spark, table_path(self.source_dir, ZONE_TABLE))
         if self.validate_zones:
-            check_unique_key(zones, "locationid")
+            check_unique_key(zones, "locationid", remember=True)
         return zones
 
     @cached_property

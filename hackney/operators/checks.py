@@ -43,8 +43,20 @@ def check_batch(df: DataFrame | None, required: Sequence[str] = ()) -> None:
         raise BatchError("the batch is empty")
 
 
-def check_unique_key(df: DataFrame, key: str) -> None:
-    """Fail unless ``key`` is never NULL and never repeated (one pass)."""
+_checked: set[tuple] = set()
+
+
+def check_unique_key(df: DataFrame, key: str, remember: bool = False) -> None:
+    """Fail unless ``key`` is never NULL and never repeated (one pass).
+
+    With ``remember``, a plan over unchanged input files that passed once in
+    this application is not checked again.
+    """
+    from hackney.operators.joins import plan_key
+
+    memo = (plan_key(df), key) if remember else None
+    if memo is not None and memo in _checked:
+        return
     stats = df.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col(key).isNull()).alias("nulls"),
@@ -56,3 +68,5 @@ def check_unique_key(df: DataFrame, key: str) -> None:
         raise BatchError(f"{stats['nulls']} rows have a NULL {key}")
     if stats["distinct"] != stats["rows"]:
         raise BatchError(f"{key} repeats: {stats['rows']} rows, {stats['distinct']} distinct values")
+    if memo is not None:
+        _checked.add(memo)

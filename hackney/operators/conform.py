@@ -30,8 +30,7 @@ def rename_aliases(df: DataFrame, aliases: Mapping[str, str] = FEED_ALIASES) ->
     return df.withColumnsRenamed(present) if present else df
 
 
-def _typed(df: DataFrame, name: str, target: T.DataType) -> Column:
-    source = df.schema[name].dataType
+def _typed(source: T.DataType, name: str, target: T.DataType) -> Column:
     c = F.col(name)
     if isinstance(source, (T.DoubleType, T.FloatType)) and not isinstance(
         target, (T.DoubleType, T.FloatType)
@@ -45,10 +44,11 @@ def _typed(df: DataFrame, name: str, target: T.DataType) -> Column:
 
 def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """One projection: present columns cast, missing ones NULL, extras dropped."""
+    present = {f.name: f.dataType for f in df.schema.fields}
     cols = []
     for field in schema.fields:
-        if field.name in df.columns:
-            cols.append(_typed(df, field.name, field.dataType))
+        if field.name in present:
+            cols.append(_typed(present[field.name], field.name, field.dataType))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return df.select(*cols)

@@ -8,6 +8,7 @@ bound the join falls back to Spark's shuffle join.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,31 @@ from pyspark.sql import functions as F
 # rows is a few tens of megabytes on every executor.
 MAX_BROADCAST_ROWS = 200_000
 
+_counted: dict[tuple, int] = {}
+_counted_lock = threading.Lock()
+
+
+def plan_key(df: DataFrame) -> tuple:
+    """Identity of a DataFrame's result: its canonical plan and input files.
+
+    Equal keys mean the same computation over the same files, so a result
+    derived from one (a row count) holds for the other; rewritten files
+    change the key.
+    """
+    return (df.sparkSession.sparkContext.applicationId, df.semanticHash(), tuple(sorted(df.inputFiles())))
+
+
+def bounded_count(df: DataFrame, limit: int) -> int:
+    """min(row count, limit + 1), remembered per plan and input files."""
+    key = (plan_key(df), limit)
+    with _counted_lock:
+        if key in _counted:
+            return _counted[key]
+    n = df.limit(limit + 1).count()
+    with _counted_lock:
+        _counted[key] = n
+    return n
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast when ``df`` has at most ``max_rows`` rows.
@@ -24,7 +50,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     The check counts at most ``max_rows + 1`` rows, so on a large input it
     stops early, and the caller's join is then left to the planner.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if bounded_count(df, max_rows) <= max_rows:
         return F.broadcast(df)
     return df
 

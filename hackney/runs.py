@@ -24,8 +24,34 @@ FIRST_LOAD_TS = dt.datetime(2021, 4, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 RELOAD_TS = dt.datetime(2021, 4, 2, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
+_marts: dict[tuple, Mart] = {}
+
+
+def _fingerprint(spark: SparkSession, source_dir: str) -> tuple:
+    """Length and modification time of every file in the delivery folder."""
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(source_dir)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files = fs.listFiles(path, True)
+    out = []
+    while files.hasNext():
+        st = files.next()
+        out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(out))
+
+
 def mart(spark: SparkSession, source_dir: str) -> Mart:
-    return Mart(spark, source_dir, FIRST_LOAD_TS)
+    """The lazily derived mart of a delivery folder.
+
+    A Mart holds query plans, not data; plans built once are reused for the
+    same application and unchanged delivery files, which saves rebuilding
+    the wide projections for every query.
+    """
+    key = (spark.sparkContext.applicationId, source_dir, _fingerprint(spark, source_dir))
+    found = _marts.get(key)
+    if found is None:
+        found = _marts[key] = Mart(spark, source_dir, FIRST_LOAD_TS)
+    return found
 
 
 # Silver and gold models -------------------------------------------------
