@@ -34,10 +34,8 @@ def plain_number_text(c: Column | str) -> Column:
     """
     c = col(c)
     text = c.cast("string")
-    return F.when(
-        F.instr(text, ".") > 0,
-        F.regexp_replace(F.regexp_replace(text, "0+$", ""), "\\.$", ""),
-    ).otherwise(text)
+    stripped = F.rtrim(F.rtrim(text, F.lit("0")), F.lit("."))
+    return F.when(F.instr(text, ".") > 0, stripped).otherwise(text)
 
 
 def hash_key(c: Column | str) -> Column:
@@ -65,17 +63,24 @@ PAYMENT_LABELS = (
 )
 
 
-def payment_label(code: Column | str) -> Column:
-    """Decode a payment code (numeric or text) to its label.
+def payment_label(code: Column | str, numeric: bool = True) -> Column:
+    """Decode a payment code to its label.
 
-    NULL is 'unknown'; numeric codes are read without trailing fractional
-    zeros, so 1.0 is a card payment; anything unlisted, 0 included, is 'other'.
+    NULL is 'unknown'; anything unlisted, 0 included, is 'other'.  A numeric
+    code (the raw layer's decimal) is matched by value, which is the same as
+    matching its text without trailing fractional zeros: 1.0 is a card
+    payment.  A text code (``numeric=False``) is trimmed and lowercased and
+    may also be spelled out ('credit card').
     """
     code = col(code)
-    text = normalize_text(plain_number_text(code))
     expr = F.when(code.isNull(), F.lit("unknown"))
-    for spellings, label in PAYMENT_LABELS:
-        expr = expr.when(text.isin(*spellings), F.lit(label))
+    if numeric:
+        for spellings, label in PAYMENT_LABELS:
+            expr = expr.when(code == F.lit(int(spellings[0])), F.lit(label))
+    else:
+        text = normalize_text(plain_number_text(code))
+        for spellings, label in PAYMENT_LABELS:
+            expr = expr.when(text.isin(*spellings), F.lit(label))
     return expr.otherwise(F.lit("other"))
 
 
@@ -125,10 +130,6 @@ def duration_minutes(start: Column | str, end: Column | str) -> Column:
     return micros.cast("double") / F.lit(60000000.0)
 
 
-def ntz_literal(year: int, month: int = 1, day: int = 1) -> Column:
-    return F.make_timestamp_ntz(F.lit(year), F.lit(month), F.lit(day), F.lit(0), F.lit(0), F.lit(0))
-
-
 def in_calendar_year(ts: Column | str, year: int) -> Column:
     """ts within [year-01-01, year+1-01-01): a range that reaches the scan."""
     ts = col(ts)

@@ -105,8 +105,8 @@ def _write_dimensions(spark: SparkSession, wh: Warehouse, zones: DataFrame) -> d
 
 
 def build_gold_mart(
-    spark: SparkSession, trips: DataFrame, zones: DataFrame, wh: Warehouse
-) -> tuple[Gold, DataFrame]:
+    spark: SparkSession, trips: DataFrame, zones: DataFrame, wh: Warehouse, assert_after: bool = True
+) -> tuple[Gold, DataFrame | None]:
     """Rebuild the five dimensions and the fact from silver, then assert.
 
     One pass over silver writes the per-slice members; the dimensions are
@@ -119,7 +119,7 @@ def build_gold_mart(
     fact = fact_trips(trips, dims["dim_service_type"], dims["dim_zone"])
     replace_table(fact, wh.gold("fact_trips"), FACT_PARTITIONS)
     gold = read_gold(spark, wh)
-    return gold, assert_gold(spark, gold, wh)
+    return gold, (assert_gold(spark, gold, wh) if assert_after else None)
 
 
 def assert_gold(spark: SparkSession, gold: Gold, wh: Warehouse) -> DataFrame:

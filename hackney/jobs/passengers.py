@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from hackney.operators.aggregates import fill_with_upper_median
 from hackney.schemas import PASSENGER_NUMBERS
+from hackney.sources.feeds import read_csv_inferred
 from hackney.sources.tables import write_csv
 
 NUMBERS_SCHEMA = T.StructType(
@@ -35,3 +36,8 @@ def clean_passenger_numbers(spark: SparkSession, manifest: DataFrame, csv_path:
     filled = fill_with_upper_median(numbers, [n for n, _ in PASSENGER_NUMBERS])
     write_csv(filled, csv_path)
     return spark.read.schema(NUMBERS_SCHEMA).option("header", True).csv(csv_path)
+
+
+def clean_passenger_csv(spark: SparkSession, csv_in: str, csv_out: str) -> DataFrame:
+    """The same clean-up for a passenger list delivered as a headed CSV."""
+    return clean_passenger_numbers(spark, read_csv_inferred(spark, csv_in), csv_out)

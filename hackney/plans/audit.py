@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hackney.functions.expressions import round_decimal_2dp
 from hackney.functions.measures import trip_count
 from hackney.operators.filters import valid_trip
 from hackney.operators.joins import bounded_broadcast, broadcast_if_small
@@ -183,3 +184,65 @@ def gold_quality_report(gold: Gold) -> DataFrame:
             parts.append(long)
     report = reduce(DataFrame.unionByName, parts)
     return report.withColumn("passed", F.col("failures") == 0).orderBy("table_name", "column_name", "check_name")
+
+
+# Raw fields profiled per feed slice, and which of them are amounts that
+# should not be negative.
+PROFILED_FIELDS = (
+    "passenger_count",
+    "trip_distance",
+    "ratecodeid",
+    "payment_type",
+    "fare_amount",
+    "tip_amount",
+    "total_amount",
+    "congestion_surcharge",
+    "airport_fee",
+)
+
+
+def feed_quality_profile(bronze: DataFrame) -> DataFrame:
+    """Per feed slice and raw field: rows, NULL, zero and negative counts.
+
+    One aggregation pass over the raw table; the per-slice row of counters
+    is then unpivoted to one row per field.  Compared month over month it
+    shows a broken delivery (a field that turned NULL, a sign flip) before
+    it reaches gold.
+    """
+    aggs = [trip_count().alias("rows")]
+    for c in PROFILED_FIELDS:
+        v = F.col(c)
+        aggs += [
+            F.count_if(v.isNull()).cast("bigint").alias(f"{c}__null"),
+            F.count_if(v == 0).cast("bigint").alias(f"{c}__zero"),
+            F.count_if(v < 0).cast("bigint").alias(f"{c}__negative"),
+        ]
+    per_slice = bronze.groupBy("service_type", "source_month").agg(*aggs)
+    stacked = per_slice.select(
+        "service_type",
+        "source_month",
+        "rows",
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(c).alias("field"),
+                        F.col(f"{c}__null").alias("null_rows"),
+                        F.col(f"{c}__zero").alias("zero_rows"),
+                        F.col(f"{c}__negative").alias("negative_rows"),
+                    )
+                    for c in PROFILED_FIELDS
+                ]
+            )
+        ).alias("p"),
+    )
+    return stacked.select(
+        "service_type",
+        "source_month",
+        "p.field",
+        "rows",
+        "p.null_rows",
+        "p.zero_rows",
+        "p.negative_rows",
+        round_decimal_2dp(F.try_divide(F.col("p.null_rows").cast("decimal(38,18)") * 100, F.col("rows"))).alias("null_pct"),
+    ).orderBy("service_type", "source_month", "field")

@@ -150,3 +150,54 @@ def vendor_month_summary(
         )
         .orderBy("month", "vendor_id")
     )
+
+
+def route_fare_outliers(trips: DataFrame, spread: float = 3.0, min_trips: int = 20) -> DataFrame:
+    """Trips whose fare per mile lies far outside their zone pair's usual range.
+
+    Per (pickup id, dropoff id) route with at least ``min_trips`` priced
+    trips (positive distance, known fare), the quartiles of fare per mile
+    come from a mergeable quantile sketch; a trip is an outlier below
+    q1 - spread * IQR or above q3 + spread * IQR.  The route table has at
+    most one row per zone pair and is broadcast after a size check, so the
+    trips are never shuffled by route, however busy a route is.
+    """
+    priced = trips.where(
+        (F.col("trip_distance") > 0)
+        & F.col("fare_amount").isNotNull()
+        & F.col("pu_location_id").isNotNull()
+        & F.col("do_location_id").isNotNull()
+    ).withColumn("fare_per_mile", F.col("fare_amount").cast("double") / F.col("trip_distance").cast("double"))
+    routes = (
+        priced.groupBy("pu_location_id", "do_location_id")
+        .agg(
+            trip_count().alias("route_trips"),
+            F.percentile_approx("fare_per_mile", [0.25, 0.5, 0.75], 10_000).alias("q"),
+        )
+        .where(F.col("route_trips") >= min_trips)
+        .select(
+            "pu_location_id",
+            "do_location_id",
+            "route_trips",
+            F.col("q")[1].alias("route_median"),
+            (F.col("q")[0] - F.lit(spread) * (F.col("q")[2] - F.col("q")[0])).alias("route_low"),
+            (F.col("q")[2] + F.lit(spread) * (F.col("q")[2] - F.col("q")[0])).alias("route_high"),
+        )
+    )
+    joined = priced.join(broadcast_if_small(routes), ["pu_location_id", "do_location_id"])
+    return joined.where(
+        (F.col("fare_per_mile") < F.col("route_low")) | (F.col("fare_per_mile") > F.col("route_high"))
+    ).select(
+        "pu_location_id",
+        "do_location_id",
+        "service_type",
+        "source_month",
+        "pickup_at",
+        "trip_distance",
+        "fare_amount",
+        "fare_per_mile",
+        "route_trips",
+        "route_median",
+        "route_low",
+        "route_high",
+    )

@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hackney.session import shared_dir
+
 DAMPING = 0.85
 ROWS_PER_PARTITION = 500_000
 
@@ -59,6 +61,7 @@ def zone_flow_rank(
 
     Returns (location_id int, rank double), ranks summing to one.
     """
+    shared_dir(trips.sparkSession)
     weighted = zone_edges(trips).checkpoint()
     # The loop works on zone pairs, whose number is bounded by the square of
     # the zone count whatever the number of trips; a few partitions hold it.

@@ -13,6 +13,9 @@ rerun over the same delivery reproduces the same tables exactly.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import threading
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +43,66 @@ def _fingerprint(spark: SparkSession, source_dir: str) -> tuple:
     return tuple(sorted(out))
 
 
+@dataclass(frozen=True)
+class StoredMart:
+    """A delivery's raw and gold tables, stored once and read back."""
+
+    warehouse: object
+    raw_trips: DataFrame
+    silver_trips: DataFrame
+    silver_zones: DataFrame
+    silver_trips_enriched: DataFrame
+    rejected_trips: DataFrame
+    gold: object
+
+
+_stored: dict[tuple, StoredMart] = {}
+_stored_lock = threading.Lock()
+
+
+def stored(spark: SparkSession, source_dir: str) -> StoredMart:
+    """The delivery's mart, built into the shared folder on first use.
+
+    The build (raw load, silver views, gold tables) runs once per delivery
+    content: the folder name is a digest of the delivery's file listing, and
+    a marker written after the last table tells a complete build from an
+    interrupted one, which is simply built again.  Reports then read the
+    stored, partitioned tables instead of re-deriving them from the feeds.
+    """
+    from hackney.jobs import mart as mart_jobs
+    from hackney.jobs.ingest import read_raw_trips
+    from hackney.session import shared_dir
+    from hackney.sources.tables import table_exists, touch
+
+    fingerprint = _fingerprint(spark, source_dir)
+    digest = hashlib.sha1(repr((source_dir, fingerprint, FIRST_LOAD_TS.isoformat())).encode()).hexdigest()[:16]
+    key = (spark.sparkContext.applicationId, digest)
+    with _stored_lock:
+        found = _stored.get(key)
+        if found is not None:
+            return found
+        wh = mart_jobs.Warehouse(f"{shared_dir(spark)}/mart-{digest}")
+        marker = f"{wh.root}/_COMPLETE"
+        if not table_exists(spark, marker):
+            mart_jobs.load_delivery(spark, source_dir, wh, FIRST_LOAD_TS)
+            views = mart_jobs.publish_silver_views(spark, wh, prefix=f"mart_{digest}_")
+            mart_jobs.build_gold_mart(spark, views["silver_trips"], views["silver_zones"], wh, assert_after=False)
+            touch(spark, marker)
+        views = mart_jobs.publish_silver_views(spark, wh, prefix=f"mart_{digest}_")
+        raw = read_raw_trips(spark, wh.raw_trips)
+        found = StoredMart(
+            warehouse=wh,
+            raw_trips=raw,
+            silver_trips=views["silver_trips"],
+            silver_zones=views["silver_zones"],
+            silver_trips_enriched=views["silver_trips_enriched"],
+            rejected_trips=silver.rejected_trips(raw),
+            gold=mart_jobs.read_gold(spark, wh),
+        )
+        _stored[key] = found
+        return found
+
+
 def mart(spark: SparkSession, source_dir: str) -> Mart:
     """The lazily derived mart of a delivery folder.
 
@@ -58,144 +121,144 @@ def mart(spark: SparkSession, source_dir: str) -> Mart:
 
 
 def build_silver_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    return mart(spark, source_dir).silver_trips
+    return stored(spark, source_dir).silver_trips
 
 
 def build_silver_zones(spark: SparkSession, source_dir: str) -> DataFrame:
-    return mart(spark, source_dir).silver_zones
+    return stored(spark, source_dir).silver_zones
 
 
 def build_silver_trips_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
-    return mart(spark, source_dir).silver_trips_enriched
+    return stored(spark, source_dir).silver_trips_enriched
 
 
 def rejected_trip_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return mart(spark, source_dir).rejected_trips
+    return stored(spark, source_dir).rejected_trips
 
 
 def build_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    return mart(spark, source_dir).gold.dim_date
+    return stored(spark, source_dir).gold.dim_date
 
 
 def build_dim_service_type(spark: SparkSession, source_dir: str) -> DataFrame:
-    return mart(spark, source_dir).gold.dim_service_type
+    return stored(spark, source_dir).gold.dim_service_type
 
 
 def build_dim_payment_type(spark: SparkSession, source_dir: str) -> DataFrame:
-    return mart(spark, source_dir).gold.dim_payment_type
+    return stored(spark, source_dir).gold.dim_payment_type
 
 
 def build_dim_vendor(spark: SparkSession, source_dir: str) -> DataFrame:
-    return mart(spark, source_dir).gold.dim_vendor
+    return stored(spark, source_dir).gold.dim_vendor
 
 
 def build_dim_zone(spark: SparkSession, source_dir: str) -> DataFrame:
-    return mart(spark, source_dir).gold.dim_zone
+    return stored(spark, source_dir).gold.dim_zone
 
 
 def build_fact_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    return mart(spark, source_dir).gold.fact_trips
+    return stored(spark, source_dir).gold.fact_trips
 
 
 # Demand -----------------------------------------------------------------
 
 
 def trips_by_month(spark: SparkSession, source_dir: str, year: int = 2021) -> DataFrame:
-    g = mart(spark, source_dir).gold
+    g = stored(spark, source_dir).gold
     return demand.trips_by_month(g.fact_trips, g.dim_date, year)
 
 
 def trips_by_year_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    g = mart(spark, source_dir).gold
+    g = stored(spark, source_dir).gold
     return demand.trips_by_year_month(g.fact_trips, g.dim_date)
 
 
 def trips_by_service_month(spark: SparkSession, source_dir: str, year: int = 2021) -> DataFrame:
-    g = mart(spark, source_dir).gold
+    g = stored(spark, source_dir).gold
     return demand.trips_by_service_month(g.fact_trips, g.dim_date, g.dim_service_type, year)
 
 
 def top_pickup_zones(spark: SparkSession, source_dir: str, year: int = 2021, k: int = 10) -> DataFrame:
-    g = mart(spark, source_dir).gold
+    g = stored(spark, source_dir).gold
     return demand.top_pickup_zones(g.fact_trips, g.dim_date, g.dim_zone, year, k)
 
 
 def top_dropoff_zones(spark: SparkSession, source_dir: str, year: int = 2021, k: int = 10) -> DataFrame:
-    g = mart(spark, source_dir).gold
+    g = stored(spark, source_dir).gold
     return demand.top_dropoff_zones(g.fact_trips, g.dim_date, g.dim_zone, year, k)
 
 
 def top_boroughs_by_month(spark: SparkSession, source_dir: str, year: int = 2021, n: int = 5) -> DataFrame:
-    g = mart(spark, source_dir).gold
+    g = stored(spark, source_dir).gold
     return demand.top_boroughs_by_month(g.fact_trips, g.dim_date, g.dim_zone, year, n)
 
 
 def peak_hours_by_weekday(spark: SparkSession, source_dir: str, year: int = 2021, n: int = 5) -> DataFrame:
-    g = mart(spark, source_dir).gold
+    g = stored(spark, source_dir).gold
     return demand.peak_hours_by_weekday(g.fact_trips, year, n)
 
 
 def weekday_ranking(spark: SparkSession, source_dir: str, year: int = 2021) -> DataFrame:
-    g = mart(spark, source_dir).gold
+    g = stored(spark, source_dir).gold
     return demand.weekday_ranking(g.fact_trips, year)
 
 
 def hourly_profile_by_service(spark: SparkSession, source_dir: str, year: int = 2021) -> DataFrame:
-    g = mart(spark, source_dir).gold
+    g = stored(spark, source_dir).gold
     return demand.hourly_profile_by_service(g.fact_trips, g.dim_service_type, year)
 
 
 def zone_daily_demand(spark: SparkSession, source_dir: str) -> DataFrame:
-    return demand.zone_daily_demand(mart(spark, source_dir).silver_trips)
+    return demand.zone_daily_demand(stored(spark, source_dir).silver_trips)
 
 
 # Money ------------------------------------------------------------------
 
 
 def revenue_by_month(spark: SparkSession, source_dir: str, year: int = 2021) -> DataFrame:
-    g = mart(spark, source_dir).gold
+    g = stored(spark, source_dir).gold
     return money.revenue_by_month(g.fact_trips, g.dim_date, year)
 
 
 def revenue_by_service_month(spark: SparkSession, source_dir: str, year: int = 2021) -> DataFrame:
-    g = mart(spark, source_dir).gold
+    g = stored(spark, source_dir).gold
     return money.revenue_by_service_month(g.fact_trips, g.dim_date, g.dim_service_type, year)
 
 
 def tip_pct_by_month(spark: SparkSession, source_dir: str, year: int = 2021) -> DataFrame:
-    g = mart(spark, source_dir).gold
+    g = stored(spark, source_dir).gold
     return money.tip_pct_by_month(g.fact_trips, g.dim_date, year)
 
 
 def tip_pct_by_borough_month(spark: SparkSession, source_dir: str, year: int = 2021) -> DataFrame:
-    g = mart(spark, source_dir).gold
+    g = stored(spark, source_dir).gold
     return money.tip_pct_by_borough_month(g.fact_trips, g.dim_date, g.dim_zone, year)
 
 
 def top_zones_by_revenue(spark: SparkSession, source_dir: str, year: int = 2021, k: int = 10) -> DataFrame:
-    g = mart(spark, source_dir).gold
+    g = stored(spark, source_dir).gold
     return money.top_zones_by_revenue(g.fact_trips, g.dim_date, g.dim_zone, year, k)
 
 
 def top_zones_by_tip_pct(
     spark: SparkSession, source_dir: str, year: int = 2021, k: int = 10, min_trips: int = 1000
 ) -> DataFrame:
-    g = mart(spark, source_dir).gold
+    g = stored(spark, source_dir).gold
     return money.top_zones_by_tip_pct(g.fact_trips, g.dim_date, g.dim_zone, year, k, min_trips)
 
 
 def cash_vs_card(spark: SparkSession, source_dir: str) -> DataFrame:
-    g = mart(spark, source_dir).gold
+    g = stored(spark, source_dir).gold
     return money.cash_vs_card(g.fact_trips, g.dim_payment_type)
 
 
 def payment_mix_by_month(spark: SparkSession, source_dir: str, year: int = 2021) -> DataFrame:
-    g = mart(spark, source_dir).gold
+    g = stored(spark, source_dir).gold
     return money.payment_mix_by_month(g.fact_trips, g.dim_date, g.dim_payment_type, year)
 
 
 def vendor_month_summary(spark: SparkSession, source_dir: str, year: int = 2021) -> DataFrame:
-    g = mart(spark, source_dir).gold
+    g = stored(spark, source_dir).gold
     return money.vendor_month_summary(g.fact_trips, g.dim_date, g.dim_vendor, year)
 
 
@@ -203,58 +266,58 @@ def vendor_month_summary(spark: SparkSession, source_dir: str, year: int = 2021)
 
 
 def duration_by_month(spark: SparkSession, source_dir: str, year: int = 2021) -> DataFrame:
-    g = mart(spark, source_dir).gold
+    g = stored(spark, source_dir).gold
     return trip_times.duration_by_month(g.fact_trips, g.dim_date, year)
 
 
 def distance_by_month(spark: SparkSession, source_dir: str, year: int = 2021) -> DataFrame:
-    g = mart(spark, source_dir).gold
+    g = stored(spark, source_dir).gold
     return trip_times.distance_by_month(g.fact_trips, g.dim_date, year)
 
 
 def speed_by_borough_band(spark: SparkSession, source_dir: str, year: int = 2021) -> DataFrame:
-    g = mart(spark, source_dir).gold
+    g = stored(spark, source_dir).gold
     return trip_times.speed_by_borough_band(g.fact_trips, g.dim_zone, year)
 
 
 def duration_percentiles_by_borough(spark: SparkSession, source_dir: str, year: int = 2021) -> DataFrame:
-    g = mart(spark, source_dir).gold
+    g = stored(spark, source_dir).gold
     return trip_times.duration_percentiles_by_borough(g.fact_trips, g.dim_zone, year)
 
 
 def approx_duration_percentiles_by_borough(spark: SparkSession, source_dir: str, year: int = 2021) -> DataFrame:
-    g = mart(spark, source_dir).gold
+    g = stored(spark, source_dir).gold
     return trip_times.approx_duration_percentiles_by_borough(g.fact_trips, g.dim_zone, year)
 
 
 def top_zones_by_p90_duration(spark: SparkSession, source_dir: str, year: int = 2021, k: int = 10) -> DataFrame:
-    g = mart(spark, source_dir).gold
+    g = stored(spark, source_dir).gold
     return trip_times.top_zones_by_p90_duration(g.fact_trips, g.dim_zone, year, k)
 
 
 def zone_pair_duration_percentiles(spark: SparkSession, source_dir: str, year: int = 2021) -> DataFrame:
-    return trip_times.zone_pair_duration_percentiles(mart(spark, source_dir).silver_trips, year)
+    return trip_times.zone_pair_duration_percentiles(stored(spark, source_dir).silver_trips, year)
 
 
 # Routes -----------------------------------------------------------------
 
 
 def top_borough_routes(spark: SparkSession, source_dir: str, year: int = 2021, k: int = 10) -> DataFrame:
-    g = mart(spark, source_dir).gold
+    g = stored(spark, source_dir).gold
     return routes.top_borough_routes(g.fact_trips, g.dim_zone, year, k)
 
 
 def borough_route_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    g = mart(spark, source_dir).gold
+    g = stored(spark, source_dir).gold
     return routes.borough_route_matrix(g.fact_trips, g.dim_date, g.dim_zone)
 
 
 def approx_distinct_routes_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return routes.approx_distinct_routes_by_month(mart(spark, source_dir).silver_trips)
+    return routes.approx_distinct_routes_by_month(stored(spark, source_dir).silver_trips)
 
 
 def borough_month_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
-    g = mart(spark, source_dir).gold
+    g = stored(spark, source_dir).gold
     return scorecards.borough_month_scorecard(g.fact_trips, g.dim_date, g.dim_zone)
 
 
@@ -262,25 +325,25 @@ def borough_month_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def off_month_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audit.off_month_trips(mart(spark, source_dir).silver_trips)
+    return audit.off_month_trips(stored(spark, source_dir).silver_trips)
 
 
 def unknown_zone_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    m = mart(spark, source_dir)
+    m = stored(spark, source_dir)
     return audit.unknown_zone_trips(m.silver_trips, m.silver_zones)
 
 
 def fact_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audit.fact_duplicate_keys(mart(spark, source_dir).gold.fact_trips)
+    return audit.fact_duplicate_keys(stored(spark, source_dir).gold.fact_trips)
 
 
 def gold_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audit.gold_quality_report(mart(spark, source_dir).gold)
+    return audit.gold_quality_report(stored(spark, source_dir).gold)
 
 
 def trip_count_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    m = mart(spark, source_dir)
-    return audit.trip_count_reconciliation(m.bronze_trips, m.gold.fact_trips, m.gold.dim_service_type)
+    m = stored(spark, source_dir)
+    return audit.trip_count_reconciliation(m.raw_trips, m.gold.fact_trips, m.gold.dim_service_type)
 
 
 # Jobs that store tables -------------------------------------------------
@@ -384,14 +447,14 @@ def quarantine_rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     from hackney.jobs import mart as mart_jobs
 
     wh = _warehouse(spark, "quarantine")
-    return mart_jobs.quarantine_rejected_trips(spark, mart(spark, source_dir).bronze_trips, wh)
+    return mart_jobs.quarantine_rejected_trips(spark, stored(spark, source_dir).raw_trips, wh)
 
 
 def layout_fact_by_pickup_month(spark: SparkSession, source_dir: str) -> DataFrame:
     from hackney.jobs.layout import store_fact_by_pickup_month
     from hackney.session import fresh_dir
 
-    fact = mart(spark, source_dir).gold.fact_trips
+    fact = stored(spark, source_dir).gold.fact_trips
     return store_fact_by_pickup_month(spark, fact, fresh_dir(spark, "fact_by_month"))
 
 
@@ -402,7 +465,7 @@ def layout_zone_buckets(spark: SparkSession, source_dir: str, buckets: int = 8)
     from hackney.session import fresh_dir
 
     table = f"dim_zone_buckets_{uuid.uuid4().hex[:8]}"
-    dim = mart(spark, source_dir).gold.dim_zone
+    dim = stored(spark, source_dir).gold.dim_zone
     return store_zone_buckets(spark, dim, buckets, table, fresh_dir(spark, "zone_buckets"))
 
 
@@ -410,7 +473,7 @@ def layout_dims_by_value(spark: SparkSession, source_dir: str) -> DataFrame:
     from hackney.jobs.layout import store_dims_by_value
     from hackney.session import fresh_dir
 
-    g = mart(spark, source_dir).gold
+    g = stored(spark, source_dir).gold
     _, payment = store_dims_by_value(
         spark,
         g.dim_service_type,
@@ -477,10 +540,8 @@ def stream_hourly_zone_counts(spark: SparkSession, source_dir: str) -> DataFrame
 
 def zone_flow_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     from hackney.plans.network import zone_flow_rank as rank
-    from hackney.session import shared_dir
 
-    shared_dir(spark)
-    return rank(mart(spark, source_dir).silver_trips)
+    return rank(stored(spark, source_dir).silver_trips)
 
 
 def passenger_survival_model(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -493,7 +554,7 @@ def passenger_survival_model(spark: SparkSession, source_dir: str) -> DataFrame:
 def trip_duration_model(spark: SparkSession, source_dir: str) -> DataFrame:
     from hackney.plans.models import trip_duration_model as fit_and_predict
 
-    return fit_and_predict(mart(spark, source_dir).silver_trips)
+    return fit_and_predict(stored(spark, source_dir).silver_trips)
 
 
 def feed_window(trips: DataFrame) -> tuple[dt.datetime, dt.datetime]:
@@ -511,6 +572,14 @@ def feed_window(trips: DataFrame) -> tuple[dt.datetime, dt.datetime]:
 def zone_demand_forecast(spark: SparkSession, source_dir: str, days: int = 7) -> DataFrame:
     from hackney.plans.models import zone_demand_forecast as forecast
 
-    trips = mart(spark, source_dir).silver_trips
+    trips = stored(spark, source_dir).silver_trips
     start, end = feed_window(trips)
     return forecast(trips, start, end, days)
+
+
+def feed_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audit.feed_quality_profile(stored(spark, source_dir).raw_trips)
+
+
+def route_fare_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return money.route_fare_outliers(stored(spark, source_dir).silver_trips)

@@ -17,10 +17,17 @@ _lock = threading.Lock()
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, creating a local one if unset."""
+    """The session's shared checkpoint folder.
+
+    A local session without one gets a private temporary folder; a cluster
+    session must name a shared one.
+    """
     with _lock:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
+            master = spark.sparkContext.master
+            if not master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
             root = tempfile.mkdtemp(prefix="hackney-")
             spark.conf.set("spark.checkpoint.dir", root)
         try:

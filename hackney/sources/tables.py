@@ -29,6 +29,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (overwriting one that exists)."""
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark._jsc.hadoopConfiguration()).create(hpath, True).close()
+
+
 def create_table_if_missing(
     spark: SparkSession, path: str, schema: T.StructType, partition_by: Sequence[str] = ()
 ) -> None:

@@ -110,8 +110,9 @@ def test_payment_labels(spark):
     )
     labels = [r[0] for r in rows.select(X.payment_label("code")).collect()]
     assert labels == ["unknown", "other", "card", "unknown", "other"]
-    text = spark.createDataFrame([(" Credit Card ",), ("cash",), ("voided trip",)], "code string")
-    assert [r[0] for r in text.select(X.payment_label("code")).collect()] == ["card", "cash", "voided_trip"]
+    text = spark.createDataFrame([(" Credit Card ",), ("cash",), ("voided trip",), ("2.0",), ("0",)], "code string")
+    got = [r[0] for r in text.select(X.payment_label("code", numeric=False)).collect()]
+    assert got == ["card", "cash", "voided_trip", "cash", "other"]
 
 
 def test_missing_vendor(spark):
