@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hackney.functions.expressions import round_decimal_2dp
@@ -246,3 +246,34 @@ def feed_quality_profile(bronze: DataFrame) -> DataFrame:
         "p.negative_rows",
         round_decimal_2dp(F.try_divide(F.col("p.null_rows").cast("decimal(38,18)") * 100, F.col("rows"))).alias("null_pct"),
     ).orderBy("service_type", "source_month", "field")
+
+
+def feed_quality_drift(bronze: DataFrame, threshold_pct: float = 5.0) -> DataFrame:
+    """Month-over-month change of each field's NULL and negative shares.
+
+    Built on the per-slice profile, which has one row per slice and field,
+    so the window over months (partitioned by service and field) sorts a
+    few rows per partition.  ``flagged`` marks a jump of more than
+    ``threshold_pct`` percentage points in either share.
+    """
+    profile = feed_quality_profile(bronze).withColumn(
+        "negative_pct",
+        round_decimal_2dp(F.try_divide(F.col("negative_rows").cast("decimal(38,18)") * 100, F.col("rows"))),
+    )
+    w = Window.partitionBy("service_type", "field").orderBy("source_month")
+    drift = profile.select(
+        "service_type",
+        "source_month",
+        "field",
+        "null_pct",
+        F.lag("null_pct").over(w).alias("previous_null_pct"),
+        "negative_pct",
+        F.lag("negative_pct").over(w).alias("previous_negative_pct"),
+    )
+    jump = F.greatest(
+        F.abs(F.col("null_pct") - F.col("previous_null_pct")),
+        F.abs(F.col("negative_pct") - F.col("previous_negative_pct")),
+    )
+    return drift.withColumn("flagged", F.coalesce(jump > F.lit(threshold_pct), F.lit(False))).orderBy(
+        "service_type", "field", "source_month"
+    )

@@ -583,3 +583,7 @@ def feed_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def route_fare_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     return money.route_fare_outliers(stored(spark, source_dir).silver_trips)
+
+
+def feed_quality_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audit.feed_quality_drift(stored(spark, source_dir).raw_trips)
