@@ -37,15 +37,18 @@ def zone_edges(trips: DataFrame) -> DataFrame:
 
 
 def _step(ranks: DataFrame, edges: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
+    # Every node enters the sum with zero inflow, so zones without incoming
+    # trips keep a row, with no join against the node list.
     flow = (
         edges.join(ranks.withColumnRenamed("node", "src"), "src")
-        .groupBy(F.col("dst").alias("node"))
-        .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
+        .select(F.col("dst").alias("node"), (F.col("rank") * F.col("p")).alias("inflow"))
+        .unionByName(nodes.select("node", F.lit(0.0).alias("inflow")))
+        .groupBy("node")
+        .agg(F.sum("inflow").alias("inflow"))
     )
-    spread = nodes.join(flow, "node", "left").withColumn("inflow", F.coalesce("inflow", F.lit(0.0)))
     # The total that flowed along edges; one row per zone, so one task.
     flowed = F.sum("inflow").over(Window.partitionBy())
-    return spread.select(
+    return flow.select(
         "node",
         (F.lit(DAMPING) * F.col("inflow") + (F.lit(1.0) - F.lit(DAMPING) * flowed) / F.lit(float(n))).alias("rank"),
     )
