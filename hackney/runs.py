@@ -2,9 +2,11 @@
 
 ``source_dir`` is a delivery folder holding ``yellow_trips``,
 ``green_trips``, ``green_trips_reissue``, ``taxi_zones`` and
-``passenger_manifest`` as Parquet.  Analytic queries derive the mart from
-it lazily (see ``hackney.mart``); jobs that store tables write below the
-session's shared checkpoint folder and return what they stored, read back.
+``passenger_manifest`` as Parquet.  Reports run over the delivery's mart,
+stored once below the session's shared checkpoint folder (``stored``) and
+then read like any warehouse; ``mart`` gives the same tables as lazy plans
+over the feeds.  Jobs that store tables write below the shared folder too
+and return what they stored, read back.
 
 Loads replayed by these entry points are stamped with fixed instants, so a
 rerun over the same delivery reproduces the same tables exactly.
@@ -15,12 +17,23 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import threading
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hackney.jobs import ingest as ingest_jobs
+from hackney.jobs import mart as mart_jobs
+from hackney.jobs import passengers as passenger_jobs
+from hackney.jobs.ingest import load_trip_slices, load_zone_lookup
+from hackney.jobs.layout import store_dims_by_value, store_fact_by_pickup_month, store_zone_buckets
 from hackney.mart import Mart
-from hackney.plans import audit, demand, money, routes, scorecards, silver, trip_times
+from hackney.plans import audit, demand, models, money, network, routes, scorecards, silver, trip_times
+from hackney.session import fresh_dir, shared_dir
+from hackney.sources.feeds import FEED_TABLES, ZONE_TABLE, table_path
+from hackney.sources.tables import table_exists, touch
+from hackney.streaming import feeds as streams
 
 # Load instants stamped by replays: the first delivery, then a re-delivery.
 FIRST_LOAD_TS = dt.datetime(2021, 4, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -69,10 +82,6 @@ def stored(spark: SparkSession, source_dir: str) -> StoredMart:
     interrupted one, which is simply built again.  Reports then read the
     stored, partitioned tables instead of re-deriving them from the feeds.
     """
-    from hackney.jobs import mart as mart_jobs
-    from hackney.jobs.ingest import read_raw_trips
-    from hackney.session import shared_dir
-    from hackney.sources.tables import table_exists, touch
 
     fingerprint = _fingerprint(spark, source_dir)
     digest = hashlib.sha1(repr((source_dir, fingerprint, FIRST_LOAD_TS.isoformat())).encode()).hexdigest()[:16]
@@ -89,7 +98,7 @@ def stored(spark: SparkSession, source_dir: str) -> StoredMart:
             mart_jobs.build_gold_mart(spark, views["silver_trips"], views["silver_zones"], wh, assert_after=False)
             touch(spark, marker)
         views = mart_jobs.publish_silver_views(spark, wh, prefix=f"mart_{digest}_")
-        raw = read_raw_trips(spark, wh.raw_trips)
+        raw = ingest_jobs.read_raw_trips(spark, wh.raw_trips)
         found = StoredMart(
             warehouse=wh,
             raw_trips=raw,
@@ -353,29 +362,19 @@ def trip_count_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def _warehouse(spark: SparkSession, purpose: str):
-    from hackney.jobs.mart import Warehouse
-    from hackney.session import fresh_dir
-
-    return Warehouse(fresh_dir(spark, purpose))
+    return mart_jobs.Warehouse(fresh_dir(spark, purpose))
 
 
 def _feeds(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    from hackney.sources.feeds import FEED_TABLES, table_path
-
     return {service: spark.read.parquet(table_path(source_dir, t)) for service, t in FEED_TABLES.items()}
 
 
 def ingest_trip_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
-    from hackney.jobs.ingest import load_trip_slices
-
     wh = _warehouse(spark, "ingest")
     return load_trip_slices(spark, _feeds(spark, source_dir), wh.raw_trips, FIRST_LOAD_TS)
 
 
 def _reloaded(spark: SparkSession, source_dir: str, purpose: str):
-    from hackney.jobs.ingest import load_trip_slices
-    from hackney.sources.feeds import table_path
-
     wh = _warehouse(spark, purpose)
     load_trip_slices(spark, _feeds(spark, source_dir), wh.raw_trips, FIRST_LOAD_TS)
     reissue = spark.read.parquet(table_path(source_dir, "green_trips_reissue"))
@@ -394,9 +393,6 @@ def load_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ingest_zone_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
-    from hackney.jobs.ingest import load_zone_lookup
-    from hackney.sources.feeds import ZONE_TABLE, table_path
-
     wh = _warehouse(spark, "zones")
     return load_zone_lookup(spark, spark.read.parquet(table_path(source_dir, ZONE_TABLE)), wh.raw_zones)
 
@@ -406,16 +402,12 @@ def preview_bronze_rows(spark: SparkSession, source_dir: str, n: int = 10) -> Da
 
 
 def publish_silver_views(spark: SparkSession, source_dir: str) -> DataFrame:
-    from hackney.jobs import mart as mart_jobs
-
     wh = _warehouse(spark, "silver")
     mart_jobs.load_delivery(spark, source_dir, wh, FIRST_LOAD_TS)
     return mart_jobs.publish_silver_views(spark, wh)["silver_trips_enriched"]
 
 
 def build_gold_mart(spark: SparkSession, source_dir: str) -> DataFrame:
-    from hackney.jobs import mart as mart_jobs
-
     wh = _warehouse(spark, "gold")
     mart_jobs.load_delivery(spark, source_dir, wh, FIRST_LOAD_TS)
     views = mart_jobs.publish_silver_views(spark, wh)
@@ -424,16 +416,10 @@ def build_gold_mart(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def refresh_trip_mart(spark: SparkSession, source_dir: str) -> DataFrame:
-    from hackney.jobs import mart as mart_jobs
-
     return mart_jobs.refresh_trip_mart(spark, source_dir, _warehouse(spark, "mart"), FIRST_LOAD_TS)
 
 
 def refresh_gold_after_reload(spark: SparkSession, source_dir: str) -> DataFrame:
-    from hackney.jobs import mart as mart_jobs
-    from hackney.jobs.ingest import load_trip_slices
-    from hackney.sources.feeds import table_path
-
     wh = _warehouse(spark, "regold")
     mart_jobs.refresh_trip_mart(spark, source_dir, wh, FIRST_LOAD_TS)
     reissue = spark.read.parquet(table_path(source_dir, "green_trips_reissue"))
@@ -444,35 +430,22 @@ def refresh_gold_after_reload(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def quarantine_rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    from hackney.jobs import mart as mart_jobs
-
     wh = _warehouse(spark, "quarantine")
     return mart_jobs.quarantine_rejected_trips(spark, stored(spark, source_dir).raw_trips, wh)
 
 
 def layout_fact_by_pickup_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    from hackney.jobs.layout import store_fact_by_pickup_month
-    from hackney.session import fresh_dir
-
     fact = stored(spark, source_dir).gold.fact_trips
     return store_fact_by_pickup_month(spark, fact, fresh_dir(spark, "fact_by_month"))
 
 
 def layout_zone_buckets(spark: SparkSession, source_dir: str, buckets: int = 8) -> DataFrame:
-    import uuid
-
-    from hackney.jobs.layout import store_zone_buckets
-    from hackney.session import fresh_dir
-
     table = f"dim_zone_buckets_{uuid.uuid4().hex[:8]}"
     dim = stored(spark, source_dir).gold.dim_zone
     return store_zone_buckets(spark, dim, buckets, table, fresh_dir(spark, "zone_buckets"))
 
 
 def layout_dims_by_value(spark: SparkSession, source_dir: str) -> DataFrame:
-    from hackney.jobs.layout import store_dims_by_value
-    from hackney.session import fresh_dir
-
     g = stored(spark, source_dir).gold
     _, payment = store_dims_by_value(
         spark,
@@ -485,27 +458,18 @@ def layout_dims_by_value(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_passenger_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
-    from hackney.jobs.passengers import clean_passenger_numbers as clean
-    from hackney.session import fresh_dir
-    from hackney.sources.feeds import table_path
-
     manifest = spark.read.parquet(table_path(source_dir, "passenger_manifest"))
-    return clean(spark, manifest, fresh_dir(spark, "passenger_numbers"))
+    return passenger_jobs.clean_passenger_numbers(spark, manifest, fresh_dir(spark, "passenger_numbers"))
 
 
 # Streaming loads --------------------------------------------------------
 
 
 def _feed_paths(source_dir: str) -> dict[str, str]:
-    from hackney.sources.feeds import FEED_TABLES, table_path
-
     return {service: table_path(source_dir, t) for service, t in FEED_TABLES.items()}
 
 
 def stream_trip_feeds_to_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
-    from hackney.session import fresh_dir
-    from hackney.streaming import feeds as streams
-
     root = fresh_dir(spark, "stream_raw")
     query = streams.stream_feeds_to_raw(spark, _feed_paths(source_dir), f"{root}/raw", f"{root}/checkpoint")
     query.awaitTermination()
@@ -513,9 +477,6 @@ def stream_trip_feeds_to_bronze(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def stream_silver_with_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    from hackney.session import fresh_dir
-    from hackney.streaming import feeds as streams
-
     root = fresh_dir(spark, "stream_silver")
     query = streams.stream_silver_with_quarantine(
         spark, _feed_paths(source_dir), f"{root}/silver", f"{root}/quarantine", f"{root}/checkpoint"
@@ -526,9 +487,6 @@ def stream_silver_with_quarantine(spark: SparkSession, source_dir: str) -> DataF
 
 
 def stream_hourly_zone_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    from hackney.session import fresh_dir
-    from hackney.streaming import feeds as streams
-
     root = fresh_dir(spark, "stream_hourly")
     query = streams.stream_hourly_zone_counts(spark, _feed_paths(source_dir), f"{root}/counts", f"{root}/checkpoint")
     query.awaitTermination()
@@ -539,28 +497,20 @@ def stream_hourly_zone_counts(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def zone_flow_rank(spark: SparkSession, source_dir: str) -> DataFrame:
-    from hackney.plans.network import zone_flow_rank as rank
-
-    return rank(stored(spark, source_dir).silver_trips)
+    return network.zone_flow_rank(stored(spark, source_dir).silver_trips)
 
 
 def passenger_survival_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    from hackney.plans.models import passenger_survival_model as fit_and_predict
-    from hackney.sources.feeds import table_path
-
-    return fit_and_predict(spark.read.parquet(table_path(source_dir, "passenger_manifest")))
+    return models.passenger_survival_model(spark.read.parquet(table_path(source_dir, "passenger_manifest")))
 
 
 def trip_duration_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    from hackney.plans.models import trip_duration_model as fit_and_predict
-
-    return fit_and_predict(stored(spark, source_dir).silver_trips)
+    return models.trip_duration_model(stored(spark, source_dir).silver_trips)
 
 
 def feed_window(trips: DataFrame) -> tuple[dt.datetime, dt.datetime]:
     """From the first day of the earliest feed month to the first day after
     the latest feed month."""
-    from pyspark.sql import functions as F
 
     first, last = trips.agg(F.min("source_month"), F.max("source_month")).first()
     start = dt.datetime.strptime(first, "%Y-%m")
@@ -570,11 +520,9 @@ def feed_window(trips: DataFrame) -> tuple[dt.datetime, dt.datetime]:
 
 
 def zone_demand_forecast(spark: SparkSession, source_dir: str, days: int = 7) -> DataFrame:
-    from hackney.plans.models import zone_demand_forecast as forecast
-
     trips = stored(spark, source_dir).silver_trips
     start, end = feed_window(trips)
-    return forecast(trips, start, end, days)
+    return models.zone_demand_forecast(trips, start, end, days)
 
 
 def feed_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
