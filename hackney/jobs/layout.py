@@ -25,14 +25,18 @@ FACT_BY_MONTH = T.StructType(FACT_TRIPS.fields + [T.StructField("pickup_month",
 def store_fact_by_pickup_month(spark: SparkSession, fact: DataFrame, path: str) -> DataFrame:
     """Write the fact with a pickup_month (yyyymm) partition per month.
 
-    Rows are first spread by pickup month and a hash of the trip key, so
-    each task writes a few large files per month rather than one file per
-    month from every task; a month with a third of all trips still spreads
-    over many tasks.
+    Rows are range-partitioned on (pickup_month, pickup_at): each task
+    holds one contiguous stretch of time, so it writes into one month (two
+    at a boundary) instead of every task writing a file for every month.
+    The ranges come from a sample, so a month with a third of all trips
+    simply gets a third of the tasks.  Within a file rows are ordered by
+    pickup time, so a range inside a month skips row groups too.
     """
     n = spark.sparkContext.defaultParallelism
     with_month = fact.withColumn("pickup_month", month_int_key("pickup_at"))
-    spread = with_month.repartition(n, "pickup_month", F.pmod(F.xxhash64("trip_fact_key"), F.lit(n)))
+    spread = with_month.repartitionByRange(n, "pickup_month", "pickup_at").sortWithinPartitions(
+        "pickup_month", "pickup_at"
+    )
     replace_table(spread, path, ["pickup_month"])
     return read_fact_by_pickup_month(spark, path)
 

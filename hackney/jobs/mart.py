@@ -33,6 +33,16 @@ from hackney.sources.feeds import FEED_TABLES, ZONE_TABLE, table_path, utc_now
 from hackney.sources.tables import read_table, replace_partitions, replace_table
 
 FACT_PARTITIONS = ("source_month", "service_type_key")
+
+
+def _clustered(fact: DataFrame) -> DataFrame:
+    """Rows ordered by pickup time within each task's partition files.
+
+    The writer sorts by the partition columns anyway; adding pickup_at as
+    the next key costs no shuffle and gives every Parquet row group a
+    narrow pickup_at range, so time-range reads skip most of them.
+    """
+    return fact.sortWithinPartitions(*FACT_PARTITIONS, "pickup_at")
 VIEW_SQL = Path(__file__).with_name("silver_views.sql")
 
 
@@ -117,7 +127,7 @@ def build_gold_mart(
     replace_table(trip_members(trips), wh.members, SLICE_COLUMNS)
     dims = _write_dimensions(spark, wh, zones)
     fact = fact_trips(trips, dims["dim_service_type"], dims["dim_zone"])
-    replace_table(fact, wh.gold("fact_trips"), FACT_PARTITIONS)
+    replace_table(_clustered(fact), wh.gold("fact_trips"), FACT_PARTITIONS)
     gold = read_gold(spark, wh)
     return gold, (assert_gold(spark, gold, wh) if assert_after else None)
 
@@ -160,10 +170,10 @@ def refresh_gold_after_reload(
     new_keys = {r["service_type"]: r["service_type_key"] for r in dims["dim_service_type"].collect()}
     if all(new_keys.get(name) == key for name, key in old_keys.items()):
         fact = fact_trips(slice_trips, dims["dim_service_type"], dims["dim_zone"])
-        replace_partitions(fact, wh.gold("fact_trips"), FACT_PARTITIONS)
+        replace_partitions(_clustered(fact), wh.gold("fact_trips"), FACT_PARTITIONS)
     else:
         fact = fact_trips(silver.silver_trips(raw), dims["dim_service_type"], dims["dim_zone"])
-        replace_table(fact, wh.gold("fact_trips"), FACT_PARTITIONS)
+        replace_table(_clustered(fact), wh.gold("fact_trips"), FACT_PARTITIONS)
     gold = read_gold(spark, wh)
     return gold, assert_gold(spark, gold, wh)
 
