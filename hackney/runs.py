@@ -19,6 +19,7 @@ import hashlib
 import threading
 import uuid
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,18 +74,34 @@ _stored: dict[tuple, StoredMart] = {}
 _stored_lock = threading.Lock()
 
 
+def _code_digest() -> str:
+    """Digest of this library's code, so a stored mart built by another
+    version is never reused."""
+    root = Path(__file__).parent
+    h = hashlib.sha1()
+    for path in sorted(root.rglob("*")):
+        if path.suffix in (".py", ".sql"):
+            h.update(path.relative_to(root).as_posix().encode())
+            h.update(path.read_bytes())
+    return h.hexdigest()
+
+
+CODE_DIGEST = _code_digest()
+
+
 def stored(spark: SparkSession, source_dir: str) -> StoredMart:
     """The delivery's mart, built into the shared folder on first use.
 
     The build (raw load, silver views, gold tables) runs once per delivery
-    content: the folder name is a digest of the delivery's file listing, and
-    a marker written after the last table tells a complete build from an
+    content: the folder name is a digest of the delivery's file listing and
+    of this library's code, and a marker written after the last table tells a complete build from an
     interrupted one, which is simply built again.  Reports then read the
     stored, partitioned tables instead of re-deriving them from the feeds.
     """
 
     fingerprint = _fingerprint(spark, source_dir)
-    digest = hashlib.sha1(repr((source_dir, fingerprint, FIRST_LOAD_TS.isoformat())).encode()).hexdigest()[:16]
+    identity = (source_dir, fingerprint, FIRST_LOAD_TS.isoformat(), CODE_DIGEST)
+    digest = hashlib.sha1(repr(identity).encode()).hexdigest()[:16]
     key = (spark.sparkContext.applicationId, digest)
     with _stored_lock:
         found = _stored.get(key)
