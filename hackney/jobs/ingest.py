@@ -4,7 +4,7 @@ The raw trip table is a Parquet folder partitioned by (source_month,
 service_type), one partition per delivered slice.  A load validates its
 batch first and then replaces exactly the slices present in it with Spark's
 dynamic partition overwrite, so reloading a month is idempotent and leaves
-every other slice untouched.  No row passes through the driver.
+every other slice untouched.  No row passes through the Spark driver.
 """
 
 from __future__ import annotations
