@@ -15,6 +15,7 @@ from hackney.functions.measures import exact_mean_2dp, exact_sum_2dp, tip_pct_2d
 from hackney.operators.joins import bounded_broadcast, broadcast_if_small
 from hackney.operators.ranking import top_k
 from hackney.plans.common import fact_in_year, nulls_first, nulls_last, with_pickup_zone, with_service_name
+from hackney.session import shared_dir
 
 
 def revenue_by_month(fact: DataFrame, dim_date: DataFrame, year: int = 2021) -> DataFrame:
@@ -184,7 +185,10 @@ def route_fare_outliers(trips: DataFrame, spread: float = 3.0, min_trips: int =
             (F.col("q")[2] + F.lit(spread) * (F.col("q")[2] - F.col("q")[0])).alias("route_high"),
         )
     )
-    joined = priced.join(broadcast_if_small(routes), ["pu_location_id", "do_location_id"])
+    # Materialized once, so the size check and the join both read the small
+    # route table instead of aggregating the trips twice.
+    shared_dir(trips.sparkSession)
+    joined = priced.join(broadcast_if_small(routes.checkpoint()), ["pu_location_id", "do_location_id"])
     return joined.where(
         (F.col("fare_per_mile") < F.col("route_low")) | (F.col("fare_per_mile") > F.col("route_high"))
     ).select(
