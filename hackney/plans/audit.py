@@ -174,8 +174,7 @@ def gold_quality_report(gold: Gold) -> DataFrame:
                 )
                 row_checks.append(repeats)
         for part in row_checks:
-            names = [c for c in part.columns]
-            long = part.unpivot([], names, "metric", "failures").select(
+            long = part.unpivot([], part.columns, "metric", "failures").select(
                 F.lit(table).alias("table_name"),
                 F.split("metric", "__").getItem(0).alias("column_name"),
                 F.split("metric", "__").getItem(1).alias("check_name"),
@@ -186,8 +185,7 @@ def gold_quality_report(gold: Gold) -> DataFrame:
     return report.withColumn("passed", F.col("failures") == 0).orderBy("table_name", "column_name", "check_name")
 
 
-# Raw fields profiled per feed slice, and which of them are amounts that
-# should not be negative.
+# Raw fields profiled per feed slice.
 PROFILED_FIELDS = (
     "passenger_count",
     "trip_distance",

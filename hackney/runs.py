@@ -94,11 +94,11 @@ def stored(spark: SparkSession, source_dir: str) -> StoredMart:
 
     The build (raw load, silver views, gold tables) runs once per delivery
     content: the folder name is a digest of the delivery's file listing and
-    of this library's code, and a marker written after the last table tells a complete build from an
-    interrupted one, which is simply built again.  Reports then read the
-    stored, partitioned tables instead of re-deriving them from the feeds.
+    of this library's code, and a marker written after the last table tells
+    a complete build from an interrupted one, which is simply built again.
+    Reports then read the stored, partitioned tables instead of re-deriving
+    them from the feeds.
     """
-
     fingerprint = _fingerprint(spark, source_dir)
     identity = (source_dir, fingerprint, FIRST_LOAD_TS.isoformat(), CODE_DIGEST)
     digest = hashlib.sha1(repr(identity).encode()).hexdigest()[:16]
