@@ -57,19 +57,18 @@ def upper_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     That position is the discrete median taken in descending order, which
     Spark computes exactly from per-value counts.
     """
-    aggs = []
-    for c in columns:
-        aggs.append(F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `__m_{c}` DESC)").alias(c))
+    types = dict(df.dtypes)
     prepared = df.select(
         *[
             (
                 F.when(F.isnan(F.col(c)), F.lit(None)).otherwise(F.col(c))
-                if dict(df.dtypes)[c] in ("double", "float")
+                if types[c] in ("double", "float")
                 else F.col(c)
             ).alias(f"__m_{c}")
             for c in columns
         ]
     )
+    aggs = [F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `__m_{c}` DESC)").alias(c) for c in columns]
     return prepared.agg(*aggs)
 
 
@@ -77,7 +76,7 @@ def fill_with_upper_median(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace NULL and NaN in each column by that column's upper median.
 
     The medians are one aggregate row of scalars; they come back to the
-    driver as literals for a single projection.  A column without any value
+    Spark driver as literals for a single projection.  A column without any value
     stays NULL.
     """
     medians = upper_medians(df, columns).first()
