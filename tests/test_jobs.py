@@ -1,6 +1,7 @@
 """Loads, reloads, views and layouts: invariants of the storing jobs."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from hackney.jobs.layout import read_fact_range, store_dims_by_value, store_fact
 from hackney.operators.checks import BatchError
 from hackney.plans import gold as gold_models
 from hackney.plans import silver as silver_models
+from hackney.plans.gold import trip_members
+from hackney.sources.feeds import FEED_TABLES, table_path
+from hackney.sources.tables import replace_table
 from tests.builders import at, feed, trip
 
 T1 = dt.datetime(2021, 4, 1, tzinfo=dt.timezone.utc)
@@ -140,3 +144,24 @@ def test_bucketed_zones_and_value_partitions(spark, scratch):
     plan = card._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(payment_type" in plan and "= card)" in plan
     assert [r["payment_type_key"] for r in card.collect()] == ["h1"]
+
+
+def test_refresh_restarted_after_a_stop_ends_like_an_uninterrupted_run(spark, scratch, data_root):
+    delivery = os.path.join(data_root, "sf0.001")
+    straight = mart_jobs.Warehouse(f"{scratch}/straight")
+    mart_jobs.refresh_trip_mart(spark, delivery, straight, T1)
+    # A run stopped after loading only the yellow feed and writing members.
+    stopped = mart_jobs.Warehouse(f"{scratch}/stopped")
+    zones = spark.read.parquet(table_path(delivery, "taxi_zones"))
+    load_zone_lookup(spark, zones, stopped.raw_zones)
+    yellow = spark.read.parquet(table_path(delivery, FEED_TABLES["yellow"]))
+    load_trip_slices(spark, {"yellow": yellow}, stopped.raw_trips, T1)
+    views = mart_jobs.publish_silver_views(spark, stopped, prefix="stopped_")
+    replace_table(trip_members(views["silver_trips"]), stopped.members, ["source_month", "service_type"])
+    mart_jobs.refresh_trip_mart(spark, delivery, stopped, T1)
+    a, b = mart_jobs.read_gold(spark, straight), mart_jobs.read_gold(spark, stopped)
+    for name, table in a.tables().items():
+        assert sorted(map(tuple, table.collect()), key=str) == sorted(map(tuple, b.tables()[name].collect()), key=str), name
+    assert sorted(map(tuple, read_raw_trips(spark, straight.raw_trips).collect()), key=str) == sorted(
+        map(tuple, read_raw_trips(spark, stopped.raw_trips).collect()), key=str
+    )
