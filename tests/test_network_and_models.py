@@ -59,7 +59,9 @@ def test_survival_beats_majority_on_held_out(spark, data_root):
 
 def test_duration_model_beats_mean_on_held_out(spark, sf001):
     trips = Mart(spark, sf001, LOAD_TS, validate_zones=False).silver_trips
-    pred = trip_duration_model(trips).where(F.col("trip_duration_min") <= 300)
+    scored = trip_duration_model(trips)
+    assert scored.count() == trips.count()
+    pred = scored.where(F.col("held_out") & (F.col("trip_duration_min") <= 300))
     mean = trips.where(F.col("trip_duration_min") <= 300).agg(F.avg("trip_duration_min")).first()[0]
     r = pred.agg(
         F.avg(F.abs(F.col("predicted_duration_min") - F.col("trip_duration_min"))).alias("model"),
