@@ -87,7 +87,17 @@ def zone_flow_rank(
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").cast("int").alias("location_id"), F.lit(0.0).alias("rank"))
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
+    # Start from each zone's share of incoming trips (blended with the
+    # uniform vector so every zone starts positive): closer to the answer
+    # than a uniform start, so fewer steps are needed.  The fixed point does
+    # not depend on the start.
+    inflow = weighted.groupBy(F.col("dst").alias("node")).agg(F.sum("w").alias("in_w"))
+    total = float(weighted.agg(F.sum("w")).first()[0])
+    ranks = (
+        nodes.join(inflow, "node", "left")
+        .select("node", (F.lit(0.15 / n) + F.lit(0.85) * F.coalesce("in_w", F.lit(0.0)) / F.lit(total)).alias("rank"))
+        .checkpoint()
+    )
     steps = 0
     while steps < max_steps:
         start = ranks
