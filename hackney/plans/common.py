@@ -40,8 +40,8 @@ def fact_in_year(fact: DataFrame, dim_date: DataFrame, year: int) -> DataFrame:
     """Fact rows whose pickup date lies in ``year``, with year and month.
 
     The join with the date dimension decides membership; the equivalent
-    range on pickup_at is added so the filter reaches the fact's scan (and
-    prunes pickup-month partitions of a stored fact).
+    range on pickup_at is added so the filter reaches the fact's scan, where
+    it skips the row groups of a stored fact ordered by pickup time.
     """
     return fact.where(in_calendar_year("pickup_at", year)).join(
         year_days(dim_date, year), "pickup_date_key"
