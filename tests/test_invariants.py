@@ -1,5 +1,7 @@
 """Laws that tie the queries together over a whole delivery."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from hackney import runs
@@ -28,3 +30,31 @@ def test_counts_agree_across_queries(spark, sf001):
 def test_command_line_report(spark, sf001, capsys):
     assert main(["report", "trips_by_month", "--source", sf001, "--rows", "5"]) == 0
     assert "total_trips" in capsys.readouterr().out
+
+
+def _listing(spark, path):
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    files = p.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(p, True)
+    out = set()
+    while files.hasNext():
+        st = files.next()
+        out.add((st.getPath().toString(), st.getModificationTime()))
+    return out
+
+
+def test_stored_mart_is_reused_only_when_complete(spark, data_root):
+    delivery = os.path.join(data_root, "sf0.001")
+    first = runs.stored(spark, delivery)
+    fact_path = first.warehouse.gold("fact_trips")
+    before = _listing(spark, fact_path)
+    runs._stored.clear()
+    again = runs.stored(spark, delivery)
+    assert again.warehouse.root == first.warehouse.root
+    assert _listing(spark, fact_path) == before
+    # Without the completion marker the build counts as interrupted.
+    os.remove(first.warehouse.root.removeprefix("file:") + "/_COMPLETE")
+    runs._stored.clear()
+    rebuilt = runs.stored(spark, delivery)
+    assert _listing(spark, fact_path) != before
+    assert rebuilt.gold.fact_trips.count() == rebuilt.silver_trips.count()
