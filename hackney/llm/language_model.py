@@ -79,10 +79,15 @@ def _sum(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[starts], np.add.reduceat(counts[order], starts) if len(keys) else counts
 
 
+def _share(keys: np.ndarray, parts: int) -> np.ndarray:
+    """Deal hashes over so many parts, in the order of the hashes."""
+    return (keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+
+
 def _places(pairs: np.ndarray, level: int | np.ndarray, bits: int) -> Iterator[np.ndarray]:
     entry = mix(pairs + np.asarray(level, np.uint64) * _PAIR[1])
     for probe in _PROBES:
-        yield (entry * probe >> np.uint64(20)) % np.uint64(bits)
+        yield _share(entry * probe, bits)
 
 
 def train(docs: DataFrame, text_column: str = "text") -> Model:
@@ -106,11 +111,9 @@ def train(docs: DataFrame, text_column: str = "text") -> Model:
             columns = [np.arange(segments, dtype=np.int32)]
             for keys in (tokens, _pairs(np.concatenate([b for _, b, _ in found]), tokens)):
                 keys, times = np.unique(keys, return_counts=True)
-                home = (keys % np.uint64(segments)).astype(np.int64)
-                order = np.argsort(home, kind="stable")
-                cuts = np.searchsorted(home[order], np.arange(1, segments))
-                columns.append([x.tobytes() for x in np.split(keys[order], cuts)])
-                columns.append([x.tobytes() for x in np.split(times[order].astype(np.uint32), cuts)])
+                cuts = np.searchsorted(_share(keys, segments), np.arange(1, segments))
+                columns.append([x.tobytes() for x in np.split(keys, cuts)])
+                columns.append([x.tobytes() for x in np.split(times.astype(np.uint32), cuts)])
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["segment", "words", "times", "pairs", "pair_times"])
 
     def build(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
@@ -171,7 +174,7 @@ def _segment(path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
 def _look_up(model: Model, words: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The count of each word and the level of each pair; 0 if unseen."""
     times, levels = np.zeros(len(words), np.int64), np.zeros(len(pairs), np.int64)
-    word_home, pair_home = words % np.uint64(max(1, model.segments)), pairs % np.uint64(max(1, model.segments))
+    word_home, pair_home = _share(words, model.segments), _share(pairs, model.segments)
     for number in range(model.segments):
         known, counts, filled, bits = _segment(f"{model.folder}/segment-{number}")
         at = np.flatnonzero(word_home == number)

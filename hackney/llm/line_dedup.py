@@ -99,8 +99,23 @@ def _near_keys(distinct: DataFrame, lines: DataFrame) -> DataFrame:
         F.sequence(F.lit(1), size),
         lambda i: (F.col("back_open") & (i > F.floor((size - 1) / 2))) | (~F.col("front_shut") & (i <= F.floor(size / 2) + 1)),
     )
-    variants = texts.select("key", F.struct("id", "at").alias("line"), "words", F.explode(places).alias("gap")).select(
-        "key", "line", "gap", _without(F.col("words"), F.col("gap")).alias("variant")
+    # A line's hash is the XOR of its words' hashes with their places.  Running
+    # sums give that of every variant at once: words before the gap keep their place, words after it move up by one.
+    summed = texts.select(
+        "key",
+        F.struct("id", "at").alias("line"),
+        places.alias("places"),
+        _running_xor(F.transform("words", lambda w, i: F.xxhash64(w, i))).alias("kept"),
+        _running_xor(F.transform("words", lambda w, i: F.xxhash64(w, i - 1))).alias("moved"),
+    )
+    variants = summed.select("key", "line", "kept", "moved", F.explode("places").alias("gap")).select(
+        "key",
+        "line",
+        "gap",
+        F.get("kept", F.col("gap") - 1)
+        .bitwiseXOR(F.get("moved", F.col("gap")))
+        .bitwiseXOR(F.element_at("moved", -1))
+        .alias("variant"),
     )
     # Changed word: the same variant with the gap at the same place.
     heads = (
@@ -110,11 +125,15 @@ def _near_keys(distinct: DataFrame, lines: DataFrame) -> DataFrame:
     )
     changed = variants.join(heads, ["variant", "gap"]).select("key", F.col("head.key").alias("earlier"), "gap", "line", F.col("head.line").alias("before"))
     # Added word: the variant is the other line itself, and either may be the earlier one.
-    whole = texts.select(F.col("key").alias("variant"), F.struct("id", "at").alias("other"))
+    whole = summed.select(
+        F.element_at("kept", -1).alias("variant"), F.col("key").alias("other"), F.col("line").alias("other_line")
+    )
     added = variants.join(whole, "variant")
-    longer = added.select("key", F.col("variant").alias("earlier"), "gap", "line", F.col("other").alias("before"))
-    first = added.groupBy("variant").agg(F.min(F.struct("line", "key", "gap", "other")).alias("x"))
-    shorter = first.select(F.col("variant").alias("key"), F.col("x.key").alias("earlier"), "x.gap", F.col("x.other").alias("line"), F.col("x.line").alias("before"))
+    longer = added.select("key", F.col("other").alias("earlier"), "gap", "line", F.col("other_line").alias("before"))
+    first = added.groupBy("other").agg(F.min(F.struct("line", "key", "gap", "other_line")).alias("x"))
+    shorter = first.select(
+        F.col("other").alias("key"), F.col("x.key").alias("earlier"), "x.gap", F.col("x.other_line").alias("line"), F.col("x.line").alias("before")
+    )
     pairs = changed.union(longer).union(shorter).where("before < line").select("key", "earlier", "gap").distinct()
 
     words = texts.select("key", "words")
@@ -134,9 +153,10 @@ def _rest(words: Column, gap: Column) -> Column:
     return F.concat(F.slice(words, 1, gap - 1), F.slice(words, gap + 1, F.size(words)))
 
 
-def _without(words: Column, gap: Column) -> Column:
-    """The hash that the line has without the word at ``gap``."""
-    return F.xxhash64(_rest(words, gap))
+def _running_xor(values: Column) -> Column:
+    """The XOR of the first 0, 1, 2 and so on of the values."""
+    start = F.array(F.lit(0).cast("long"))
+    return F.aggregate(values, start, lambda sums, x: F.concat(sums, F.array(F.element_at(sums, -1).bitwiseXOR(x))))
 
 
 def _one_edit(a: Column, b: Column, gap: Column) -> Column:

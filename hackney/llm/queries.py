@@ -92,4 +92,5 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def training_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The sampling probability of every document for the mix, and the draw."""
     docs = _documents(spark, folder).withColumn("topic", mixing.text_form())
-    return mixing.mix_sources(docs, mixing.tempered_targets(docs, MIX_COLUMNS)).drop("text")
+    sums = mixing.token_sums(docs, MIX_COLUMNS)
+    return mixing.mix_sources(docs, sums, mixing.tempered_targets(sums)).drop("text")

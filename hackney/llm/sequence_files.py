@@ -29,8 +29,8 @@ _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 _WIDE_GAP = re.compile(r" \s|\s ")
 #: Letters from here on may be classed differently by other releases of Unicode.
 _LATIN_END = "\u0250"
-#: Encoded pieces of text that a worker keeps.
-_KEPT = 400_000
+#: Encoded pieces of text that a worker keeps: the first, as common ones come early.
+_KEPT = 600_000
 #: Rows written to a file at once.
 _BATCH = 256
 
@@ -54,20 +54,23 @@ class Encoder:
         samples = [*range(0x800), *range(0x800, 0xD000, 0x400), *range(0xE000, 0x10000, 0x400)]
         samples += [0xD000, *range(0x10000, 0x110000, 0x10000)]
         self.shown = {b: s for c in map(chr, samples) for b, s in zip(c.encode(), shown.pre_tokenize_str(c)[0][0])}
+        self.packed = [i.to_bytes(self.type.itemsize, "little") for i in range(self.library.get_vocab_size())]
         self.pieces: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
 
     def _piece(self, piece: str) -> bytes:
         if not piece.isascii() and max(piece) >= _LATIN_END:
             return np.array(self.library.encode(piece, add_special_tokens=False).ids, self.type).tobytes()
-        words = _WORDS.findall(piece)
-        for word in words:
-            if word not in self.words:
-                if len(self.words) >= _KEPT:
-                    self.words = {w: self.words[w] for w in words if w in self.words}
-                tokens = self.library.model.tokenize(word.encode().decode("latin-1").translate(self.shown))
-                self.words[word] = np.array([t.id for t in tokens], self.type).tobytes()
-        return b"".join(map(self.words.__getitem__, words))
+        return b"".join(map(self._word, _WORDS.findall(piece)))
+
+    def _word(self, word: str) -> bytes:
+        found = self.words.get(word)
+        if found is None:
+            tokens = self.library.model.tokenize(word.encode().decode("latin-1").translate(self.shown))
+            found = b"".join([self.packed[t.id] for t in tokens])
+            if len(self.words) < _KEPT:
+                self.words[word] = found
+        return found
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text, without added tokens, as little-endian integers."""
@@ -80,9 +83,9 @@ class Encoder:
         for piece in chain((first,), map(" ".__add__, rest)):
             found = known.get(piece)
             if found is None:
-                if len(known) >= _KEPT:
-                    known.clear()
-                found = known[piece] = self._piece(piece)
+                found = self._piece(piece)
+                if len(known) < _KEPT:
+                    known[piece] = found
             ids.append(found)
         return b"".join(ids)
 

@@ -9,8 +9,9 @@ until no piece has a pair left.  What survives are the tokens.
 from __future__ import annotations
 
 import re
+from collections import ChainMap
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,8 @@ _SPACE = "▁"
 #: Spaces, then all up to the next space.
 _PIECE = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
 _NONE = np.int64(2**62)
-#: Pieces whose counts a worker keeps.
-_KEPT = 400_000
+#: Pieces whose counts a worker keeps: the first, as common ones come early.
+_KEPT = 1_000_000
 
 
 class MergeTable:
@@ -124,12 +125,12 @@ class MergeTable:
         for part in slices(texts):
             cut = [_PIECE.findall(self.normalize(text)) if text else [] for text in texts[part]]
             new = [p for p in dict.fromkeys(chain.from_iterable(cut)) if p not in self.counts]
-            if len(self.counts) + len(new) > _KEPT:
-                self.counts.clear()
-                new = list(dict.fromkeys(chain.from_iterable(cut)))
+            counts = self.counts
             if new:
-                self.counts.update(zip(new, self.merge(new).tolist()))
-            get = self.counts.__getitem__
+                found = zip(new, self.merge(new).tolist())
+                self.counts.update(islice(found, max(0, _KEPT - len(self.counts))))
+                counts = ChainMap(self.counts, rest) if (rest := dict(found)) else self.counts
+            get = counts.__getitem__
             total[part] = [sum(map(get, pieces)) for pieces in cut]
         return total
 

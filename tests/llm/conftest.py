@@ -20,8 +20,8 @@ ODD_TEXTS = [
 
 @pytest.fixture(scope="session")
 def odd_docs(spark):
-    rows = [(i, t, None, "x") for i, t in enumerate(ODD_TEXTS)]
-    return spark.createDataFrame(rows, "doc_id long, text string, lang string, id string")
+    rows = [(i, t, None, None, "x") for i, t in enumerate(ODD_TEXTS)]
+    return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, id string")
 
 
 @pytest.fixture(scope="session")
