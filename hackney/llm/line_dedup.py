@@ -39,10 +39,13 @@ def duplicate_lines(
     lines = (
         docs.where(F.col(id_column).isNotNull())
         .select(F.col(id_column).alias("id"), F.posexplode(F.split(text_column, "\n")).alias("at", "line"))
-        .select("id", "at", F.array_remove(F.split("line", GAP), "").alias("words"))
+    )
+    keyed = (
+        lines.select("id", "at", _words("line").alias("words"))
         .where(F.size("words") >= min_words)
+        .select("id", "at", F.xxhash64("words").alias("key"), *_halves(F.col("words")))
+        .checkpoint()
     )
-    keyed = lines.select("id", "at", F.xxhash64("words").alias("key"), *_halves(F.col("words")))
     distinct = (
         keyed.groupBy("key").agg(F.min(F.struct("id", "at", "first", "last", "first_less", "last_less")).alias("line"))
     ).select("key", "line.*").checkpoint()
@@ -67,6 +70,10 @@ def remove_lines(docs: DataFrame, repeated: DataFrame, id_column: str = "doc_id"
     return docs.join(found, id_column, "left").withColumn(text_column, text).drop("_repeated")
 
 
+def _words(line: str) -> Column:
+    return F.array_remove(F.split(line, GAP), "")
+
+
 def _halves(words: Column) -> list[Column]:
     """Keys of the first and last half, as the shorter and as the longer line of a pair."""
     size = F.size(words)
@@ -92,7 +99,8 @@ def _near_keys(distinct: DataFrame, lines: DataFrame) -> DataFrame:
         .groupBy("id", "at", "key")
         .agg(F.max("front").alias("back_open"), F.min("front").alias("front_shut"))
     )
-    texts = lines.join(open_lines, ["id", "at"]).checkpoint()
+    # Lines travel as they stand; only the few that are wanted are cut into words.
+    texts = lines.join(open_lines, ["id", "at"]).withColumn("words", _words("line")).drop("line").checkpoint()
 
     size = F.size("words")
     places = F.filter(
@@ -107,7 +115,7 @@ def _near_keys(distinct: DataFrame, lines: DataFrame) -> DataFrame:
         places.alias("places"),
         _running_xor(F.transform("words", lambda w, i: F.xxhash64(w, i))).alias("kept"),
         _running_xor(F.transform("words", lambda w, i: F.xxhash64(w, i - 1))).alias("moved"),
-    )
+    ).checkpoint()
     variants = summed.select("key", "line", "kept", "moved", F.explode("places").alias("gap")).select(
         "key",
         "line",
