@@ -8,9 +8,11 @@ Stored layout under a warehouse folder::
     gold/dim_*      the five dimensions
     gold/fact_trips the fact, partitioned by (source_month, service_type_key)
 
-Dimensions are written before the fact that refers to them.  Every step
-overwrites what it owns, so a run stopped part-way and started again ends in
-the state of an uninterrupted run.  After a slice reload only that slice's
+Dimensions are written before the fact that refers to them.  A small state
+table says whether the gold tables are whole; it is set back before the first
+change and set again after the last one.  A refresh that finds them not whole
+rebuilds all of them, so a run stopped anywhere and started again ends in the
+state of an uninterrupted run.  After a slice reload only that slice's
 members and fact partition are recomputed; the dimensions are re-derived from
 the small members table, which equals a full rebuild.
 """
@@ -18,7 +20,7 @@ the small members table, which equals a full rebuild.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +32,7 @@ from hackney.plans import audit, demand, silver
 from hackney.plans.gold import Gold, dim_zone, dims_from_members, fact_trips, trip_members
 from hackney.schemas import BRONZE_ZONES, GOLD_SCHEMAS, SLICE_COLUMNS, TRIP_MEMBERS
 from hackney.sources.feeds import FEED_TABLES, ZONE_TABLE, table_path, utc_now
-from hackney.sources.tables import read_table, replace_partitions, replace_table
+from hackney.sources.tables import read_table, replace_partitions, replace_table, table_exists
 
 FACT_PARTITIONS = ("source_month", "service_type_key")
 
@@ -64,6 +66,14 @@ class Warehouse:
     def members(self) -> str:
         return f"{self.root}/gold/members"
 
+    @property
+    def load_log(self) -> str:
+        return f"{self.root}/quality/load_log"
+
+    @property
+    def gold_state(self) -> str:
+        return f"{self.root}/gold/state"
+
     @property
     def quarantine(self) -> str:
         return f"{self.root}/quality/rejected_trips"
@@ -103,6 +113,18 @@ def publish_silver_views(spark: SparkSession, wh: Warehouse, prefix: str = "") -
     return {n: spark.table(f"{prefix}{n}") for n in names}
 
 
+def _set_whole(spark: SparkSession, wh: Warehouse, whole: bool) -> None:
+    replace_table(spark.createDataFrame([(whole,)], "whole boolean").coalesce(1), wh.gold_state)
+
+
+def _is_whole(spark: SparkSession, wh: Warehouse) -> bool:
+    """Whether the last change of the gold tables was completed."""
+    if not table_exists(spark, wh.gold_state):
+        return False
+    rows = spark.read.schema("whole boolean").parquet(wh.gold_state).collect()
+    return bool(rows) and all(r["whole"] for r in rows)
+
+
 def _write_dimensions(spark: SparkSession, wh: Warehouse, zones: DataFrame) -> dict[str, DataFrame]:
     members = read_table(spark, wh.members, TRIP_MEMBERS)
     dims = dims_from_members(members)
@@ -124,10 +146,12 @@ def build_gold_mart(
     the stored dimensions.  Returns the stored gold tables and the
     assertion report, which never stops the job or removes rows.
     """
+    _set_whole(spark, wh, False)
     replace_table(trip_members(trips), wh.members, SLICE_COLUMNS)
     dims = _write_dimensions(spark, wh, zones)
     fact = fact_trips(trips, dims["dim_service_type"], dims["dim_zone"])
     replace_table(_clustered(fact), wh.gold("fact_trips"), FACT_PARTITIONS)
+    _set_whole(spark, wh, True)
     gold = read_gold(spark, wh)
     return gold, (assert_gold(spark, gold, wh) if assert_after else None)
 
@@ -140,6 +164,28 @@ def assert_gold(spark: SparkSession, gold: Gold, wh: Warehouse) -> DataFrame:
     return spark.read.parquet(path).orderBy("table_name", "column_name", "check_name")
 
 
+def deduplicate_fact(spark: SparkSession, gold: Gold, wh: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Keep one fact row per trip key and set the surplus copies aside.
+
+    Copies of a trip differ in a few charges at most; the first in the order of
+    all columns stays, whole.  Returns the stored unique fact, the stored
+    surplus rows and the gold assertions on the result.  Equal rows are
+    counted before keys meet, so a trip delivered very often is one row.
+    """
+    columns = gold.fact_trips.columns
+    counted = gold.fact_trips.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    first = counted.groupBy("trip_fact_key").agg(F.min(F.struct(*columns)).alias("first"))
+    replace_table(first.select("first.*"), wh.gold("unique_fact_trips"))
+    surplus = F.col("copies") - F.struct(*columns).eqNullSafe(F.col("first")).cast("int")
+    others = counted.join(first, "trip_fact_key").withColumn("surplus", surplus).where("surplus > 0")
+    others = others.select(*columns, F.explode(F.sequence(F.lit(1), "surplus")).alias("copy")).drop("copy")
+    replace_table(others, wh.gold("surplus_fact_trips"))
+    schema = GOLD_SCHEMAS["fact_trips"]
+    unique = read_table(spark, wh.gold("unique_fact_trips"), schema)
+    report = assert_gold(spark, replace(gold, fact_trips=unique), wh)
+    return unique, read_table(spark, wh.gold("surplus_fact_trips"), schema), report
+
+
 def refresh_gold_after_reload(
     spark: SparkSession, wh: Warehouse, slices: list[tuple[str, str]]
 ) -> tuple[Gold, DataFrame]:
@@ -148,8 +194,9 @@ def refresh_gold_after_reload(
     The slices' members are recomputed from the raw partitions alone and
     the dimensions re-derived.  If every service keeps its key, only the
     slices' fact partitions are rewritten; if a key moved (a new service
-    sorted before an old one), or a slice lost all its trips, the whole
-    fact is rewritten so it stays consistent.
+    sorted before an old one), the zone lookup changed since, or a slice lost
+    all its trips, the whole fact is rewritten so it stays consistent.  So it
+    is after a run that was stopped part-way.
     """
     raw = read_raw_trips(spark, wh.raw_trips)
     zones = silver.silver_zones(read_raw_zones(spark, wh))
@@ -160,11 +207,13 @@ def refresh_gold_after_reload(
     slice_trips = silver.silver_trips(raw.where(wanted))
     slice_members = trip_members(slice_trips)
     present = {(r[0], r[1]) for r in slice_members.select(*SLICE_COLUMNS).distinct().collect()}
-    if present != set(slices):
+    if present != set(slices) or not _is_whole(spark, wh) or _zones_changed(spark, wh, zones):
         # A slice without valid trips leaves nothing to overwrite its old
-        # partitions with, so everything is rebuilt from silver.
+        # partitions with, and the stored tables say nothing certain after a
+        # stopped run, so everything is rebuilt from silver.
         return build_gold_mart(spark, silver.silver_trips(raw), zones, wh)
     old_keys = {r["service_type"]: r["service_type_key"] for r in read_gold(spark, wh).dim_service_type.collect()}
+    _set_whole(spark, wh, False)
     replace_partitions(slice_members, wh.members, SLICE_COLUMNS)
     dims = _write_dimensions(spark, wh, zones)
     new_keys = {r["service_type"]: r["service_type_key"] for r in dims["dim_service_type"].collect()}
@@ -174,10 +223,56 @@ def refresh_gold_after_reload(
     else:
         fact = fact_trips(silver.silver_trips(raw), dims["dim_service_type"], dims["dim_zone"])
         replace_table(_clustered(fact), wh.gold("fact_trips"), FACT_PARTITIONS)
+    _set_whole(spark, wh, True)
     gold = read_gold(spark, wh)
     return gold, assert_gold(spark, gold, wh)
 
 
+def _zones_changed(spark: SparkSession, wh: Warehouse, zones: DataFrame) -> bool:
+    """Whether the stored zone dimension differs from the lookup as it is now."""
+    new, old = dim_zone(zones), read_table(spark, wh.gold("dim_zone"), GOLD_SCHEMAS["dim_zone"])
+    old = old.select(new.columns)
+    return not (new.exceptAll(old).isEmpty() and old.exceptAll(new).isEmpty())
+
+
+LOAD_LOG = (
+    "load_no bigint, service_type string, source_month string, raw_rows bigint, "
+    "replaced_rows bigint, slice_fact_rows bigint, fact_rows bigint"
+)
+
+
+def load_month(
+    spark: SparkSession,
+    feed: DataFrame,
+    wh: Warehouse,
+    service_type: str = "yellow",
+    year: int = 2021,
+    month: int = 1,
+    load_ts: dt.datetime | None = None,
+) -> DataFrame:
+    """Load one monthly feed, bring gold up to date and log the change.
+
+    ``feed`` holds the month's rows.  An unknown service or an empty feed
+    raises before anything is written.  Only the feed's own slice of the raw
+    table is replaced.  Returns the whole load log, one row per load.
+    """
+    service = service_type.strip().lower()
+    source_month = f"{year}-{int(month):02d}"
+    in_slice = (F.col("source_month") == source_month) & (F.col("service_type") == service)
+    batch = feed.withColumn("feed_month", F.lit(source_month))
+    before = read_raw_trips(spark, wh.raw_trips).where(in_slice).count() if table_exists(spark, wh.raw_trips) else 0
+    raw = load_trip_slices(spark, {service: batch}, wh.raw_trips, load_ts or utc_now())
+    gold, _ = refresh_gold_after_reload(spark, wh, [(source_month, service)])
+    services = gold.dim_service_type.where(F.col("service_type") == service)
+    fact = gold.fact_trips
+    in_fact = fact.where(F.col("source_month") == source_month).join(F.broadcast(services), "service_type_key")
+    log = spark.read.schema(LOAD_LOG).parquet(wh.load_log) if table_exists(spark, wh.load_log) else None
+    number = 1 + ((log.agg(F.max("load_no")).first()[0] or 0) if log is not None else 0)
+    row = (number, service, source_month, raw.where(in_slice).count(), before, in_fact.count(), fact.count())
+    spark.createDataFrame([row], LOAD_LOG).coalesce(1).write.mode("append").parquet(wh.load_log)
+    return spark.read.schema(LOAD_LOG).parquet(wh.load_log).orderBy("load_no")
+
+
 def load_delivery(
     spark: SparkSession, source_dir: str, wh: Warehouse, load_ts: dt.datetime | None = None
 ) -> DataFrame:
@@ -206,5 +301,5 @@ def quarantine_rejected_trips(spark: SparkSession, raw: DataFrame, wh: Warehouse
     """Write the raw rows cleaning drops, with their reasons, and read back."""
     rejected = silver.rejected_trips(raw)
     replace_table(rejected, wh.quarantine, SLICE_COLUMNS)
-    cols = rejected.columns
-    return spark.read.parquet(wh.quarantine).select(*cols)
+    # With its schema given, a delivery without rejects reads back as no rows.
+    return read_table(spark, wh.quarantine, rejected.schema)

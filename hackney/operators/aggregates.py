@@ -20,11 +20,12 @@ def exact_percentiles(
 ) -> DataFrame:
     """Exact, linearly interpolated percentiles of ``value`` per group.
 
-    Spark's ``percentile`` keeps one count per distinct value, merged from
-    partial per-partition maps, so a hot group costs its number of distinct
-    values, not its number of rows.  All fractions come from one pass.
+    Rows are first counted per group and value, which spreads a hot group
+    over all tasks.  The percentiles then come from the counts, so a group
+    costs its number of distinct values, not its number of rows.
     """
-    p = F.percentile(F.col(value), list(fractions))
+    p = F.percentile(F.col("__v"), list(fractions), F.col("__n"))
+    df = df.groupBy(*group, F.col(value).alias("__v")).agg(F.count(F.lit(1)).alias("__n"))
     out = df.groupBy(*group).agg(p.alias("__p"))
     cols = [F.col("__p")[i] for i in range(len(fractions))]
     if rounded:

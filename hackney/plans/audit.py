@@ -259,14 +259,17 @@ def feed_quality_drift(bronze: DataFrame, threshold_pct: float = 5.0) -> DataFra
         round_decimal_2dp(F.try_divide(F.col("negative_rows").cast("decimal(38,18)") * 100, F.col("rows"))),
     )
     w = Window.partitionBy("service_type", "field").orderBy("source_month")
+    # A month whose predecessor was not delivered has nothing to compare with.
+    before = F.date_format(F.add_months(F.to_date(F.concat("source_month", F.lit("-01"))), -1), "yyyy-MM")
+    follows = F.lag("source_month").over(w) == before
     drift = profile.select(
         "service_type",
         "source_month",
         "field",
         "null_pct",
-        F.lag("null_pct").over(w).alias("previous_null_pct"),
+        F.when(follows, F.lag("null_pct").over(w)).alias("previous_null_pct"),
         "negative_pct",
-        F.lag("negative_pct").over(w).alias("previous_negative_pct"),
+        F.when(follows, F.lag("negative_pct").over(w)).alias("previous_negative_pct"),
     )
     jump = F.greatest(
         F.abs(F.col("null_pct") - F.col("previous_null_pct")),
@@ -275,3 +278,30 @@ def feed_quality_drift(bronze: DataFrame, threshold_pct: float = 5.0) -> DataFra
     return drift.withColumn("flagged", F.coalesce(jump > F.lit(threshold_pct), F.lit(False))).orderBy(
         "service_type", "field", "source_month"
     )
+
+
+FARE_PARTS = (
+    "fare_amount",
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "improvement_surcharge",
+    "congestion_surcharge",
+    "airport_fee",
+    "ehail_fee",
+)
+
+
+def fare_arithmetic(trips: DataFrame) -> DataFrame:
+    """How far totals are from the sum of their parts, and how often.
+
+    One row per slice and gap (total minus parts, a NULL part being 0), with
+    the trips and what they were billed.  Trips without a total have the gap NULL.
+    """
+    parts = sum((F.coalesce(F.col(c), F.lit(0)) for c in FARE_PARTS[1:]), F.coalesce(F.col(FARE_PARTS[0]), F.lit(0)))
+    gap = (F.col("total_amount") - parts).cast("decimal(38,4)")
+    return (
+        trips.groupBy("service_type", "source_month", gap.alias("gap"))
+        .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").cast("decimal(38,4)").alias("billed"))
+    )

@@ -112,6 +112,8 @@ def zone_flow_rank(
         )
         if change is not None and change < tolerance:
             break
+    else:
+        raise RuntimeError(f"the ranks still change by {change} after {steps} steps")
     return ranks.select(F.col("node").cast("int").alias("location_id"), "rank").orderBy(
         F.col("rank").desc(), "location_id"
     )

@@ -30,7 +30,7 @@ from hackney.jobs import passengers as passenger_jobs
 from hackney.jobs.ingest import load_trip_slices, load_zone_lookup
 from hackney.jobs.layout import store_dims_by_value, store_fact_by_pickup_month, store_zone_buckets
 from hackney.mart import Mart
-from hackney.plans import audit, demand, models, money, network, routes, scorecards, silver, trip_times
+from hackney.plans import audit, demand, fleet, models, money, network, routes, scorecards, silver, trip_times
 from hackney.session import fresh_dir, shared_dir
 from hackney.sources.feeds import FEED_TABLES, ZONE_TABLE, table_path
 from hackney.sources.tables import table_exists, touch
@@ -386,9 +386,44 @@ def _feeds(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return {service: spark.read.parquet(table_path(source_dir, t)) for service, t in FEED_TABLES.items()}
 
 
-def ingest_trip_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
+def ingest_trip_feeds(
+    spark: SparkSession, source_dir: str, load_ts: dt.datetime | None = FIRST_LOAD_TS
+) -> DataFrame:
+    """The raw table after a load at ``load_ts``; None stamps the present instant."""
     wh = _warehouse(spark, "ingest")
-    return load_trip_slices(spark, _feeds(spark, source_dir), wh.raw_trips, FIRST_LOAD_TS)
+    return load_trip_slices(spark, _feeds(spark, source_dir), wh.raw_trips, load_ts)
+
+
+def load_monthly_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The load log after every month was loaded on its own, the reissued ones twice."""
+    wh = _warehouse(spark, "monthly")
+    load_zone_lookup(spark, spark.read.parquet(table_path(source_dir, ZONE_TABLE)), wh.raw_zones)
+    feeds = _feeds(spark, source_dir)
+    reissue = spark.read.parquet(table_path(source_dir, "green_trips_reissue"))
+    runs = [
+        (late, r[0], service, feed)
+        for late, service, feed in ((0, "green", feeds["green"]), (0, "yellow", feeds["yellow"]), (1, "green", reissue))
+        for r in feed.select("feed_month").distinct().collect()
+    ]
+    for late, month, service, feed in sorted(runs, key=lambda run: run[:3]):
+        load_ts = RELOAD_TS if late else FIRST_LOAD_TS
+        batch = feed.where(F.col("feed_month") == month)
+        log = mart_jobs.load_month(spark, batch, wh, service, int(month[:4]), int(month[5:]), load_ts)
+    return log
+
+
+def hourly_fleet_peak(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fleet.hourly_fleet_peak(stored(spark, source_dir).silver_trips)
+
+
+def fare_arithmetic_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audit.fare_arithmetic(stored(spark, source_dir).silver_trips)
+
+
+def deduplicate_trip_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _warehouse(spark, "unique-fact")
+    unique, _, _ = mart_jobs.deduplicate_fact(spark, stored(spark, source_dir).gold, wh)
+    return unique
 
 
 def _reloaded(spark: SparkSession, source_dir: str, purpose: str):
@@ -499,8 +534,8 @@ def stream_silver_with_quarantine(spark: SparkSession, source_dir: str) -> DataF
         spark, _feed_paths(source_dir), f"{root}/silver", f"{root}/quarantine", f"{root}/checkpoint"
     )
     query.awaitTermination()
-    columns = mart(spark, source_dir).silver_trips.columns
-    return streams.read_batched(spark, f"{root}/silver", columns)
+    schema = mart(spark, source_dir).silver_trips.schema
+    return streams.read_batched(spark, f"{root}/silver", schema)
 
 
 def stream_hourly_zone_counts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,9 +4,8 @@ Feed files are read as streams in arrival order and conformed exactly as
 the batch loads do, with ingest_ts the instant of the micro-batch.  Progress
 (source offsets, batch instants and aggregation state) lives in a checkpoint
 folder, so a query stopped between or during micro-batches resumes where it
-left off: the file sink commits each batch once, and the per-batch writers
-below overwrite their own batch partition, so a replayed batch replaces
-rather than repeats its rows.  No watermark is set: late rows, even weeks
+left off: the writers below recognise what an earlier try of the same batch
+wrote and replace it, so a replayed batch never repeats its rows.  No watermark is set: late rows, even weeks
 behind, are processed like any other.
 """
 
@@ -15,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,7 +22,8 @@ from hackney.operators.conform import conform_feed
 from hackney.plans import silver
 from hackney.schemas import BRONZE_TRIPS, SLICE_COLUMNS
 from hackney.sources.feeds import stream_source_path
-from hackney.sources.tables import read_table, replace_partitions
+from hackney.session import shared_dir
+from hackney.sources.tables import create_table_if_missing, read_table, replace_partitions
 
 BATCH_COLUMN = "batch_id"
 
@@ -60,13 +60,43 @@ def stream_feeds_to_raw(
 ):
     """Append feed rows to the raw trip table, partitioned by slice.
 
-    The file sink records every committed micro-batch in the table's own
-    log, so readers see each input row exactly once.  Returns the started
-    query; with ``available_now`` it stops once the feeds are drained.
+    The table is the one that batch loads write, so slices can be reloaded
+    before, between and after streams.  Returns the started query; with
+    ``available_now`` it stops once the feeds are drained.
     """
     stream = read_feed_streams(spark, feed_paths, max_files_per_trigger)
-    writer = stream.writeStream.format("parquet").partitionBy(*SLICE_COLUMNS).outputMode("append")
-    return _run(writer, checkpoint, available_now).start(raw_path)
+    create_table_if_missing(spark, raw_path, BRONZE_TRIPS, SLICE_COLUMNS)
+    writer = stream.writeStream.foreachBatch(lambda batch, _: append_once(batch, raw_path))
+    return _run(writer, checkpoint, available_now).start()
+
+
+def append_once(batch: DataFrame, raw_path: str) -> None:
+    """Append a micro-batch to the raw table unless an earlier try did.
+
+    A replayed batch has the ingest_ts of its first try.  Rows that carry it
+    already are what a stopped try left, so their slices are written anew
+    without them.
+    """
+    spark = batch.sparkSession
+    shared_dir(spark)
+    batch = batch.persist()
+    try:
+        slices = batch.groupBy(*SLICE_COLUMNS).agg(F.max("ingest_ts").alias("ingest_ts")).collect()
+        if not slices:
+            return
+        wanted = reduce(
+            Column.__or__,
+            ((F.col("source_month") == r["source_month"]) & (F.col("service_type") == r["service_type"]) for r in slices),
+        )
+        stored = read_table(spark, raw_path, BRONZE_TRIPS).where(wanted)
+        left_over = F.col("ingest_ts") == F.lit(slices[0]["ingest_ts"])
+        if stored.where(left_over).isEmpty():
+            batch.write.mode("append").partitionBy(*SLICE_COLUMNS).parquet(raw_path)
+        else:
+            others = stored.where(~left_over).checkpoint()
+            replace_partitions(others.unionByName(batch), raw_path, SLICE_COLUMNS)
+    finally:
+        batch.unpersist()
 
 
 def read_streamed_raw(spark: SparkSession, raw_path: str) -> DataFrame:
@@ -103,9 +133,12 @@ def stream_silver_with_quarantine(
     return _run(writer, checkpoint, available_now).start()
 
 
-def read_batched(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Rows written by a per-batch writer, without the batch column."""
-    return spark.read.parquet(path).select(*columns)
+def read_batched(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows written by a per-batch writer, without the batch column.
+
+    No rows if no batch had any.
+    """
+    return read_table(spark, path, schema)
 
 
 HOURLY_COUNTS = T.StructType(

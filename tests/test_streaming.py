@@ -63,10 +63,9 @@ def test_silver_stream_and_quarantine(spark, sf001, scratch):
     q = streams.stream_silver_with_quarantine(spark, landing, f"{root}/silver", f"{root}/bad", f"{root}/ck")
     q.awaitTermination()
     m = Mart(spark, sf001, LOAD_TS, validate_zones=False)
-    cols = m.silver_trips.columns
-    got = streams.read_batched(spark, f"{root}/silver", cols).drop("ingest_ts")
+    got = streams.read_batched(spark, f"{root}/silver", m.silver_trips.schema).drop("ingest_ts")
     assert _bag(got) == _bag(m.silver_trips.drop("ingest_ts"))
-    bad = streams.read_batched(spark, f"{root}/bad", m.rejected_trips.columns)
+    bad = streams.read_batched(spark, f"{root}/bad", m.rejected_trips.schema)
     assert _bag(bad) == _bag(m.rejected_trips)
 
 
