@@ -109,6 +109,10 @@ def judge_lines(docs: DataFrame, min_kept_percent: int = 50, text_column: str =
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     enough = 100 * F.length("clean_text") >= min_kept_percent * F.length("t")
+    # Spark moves a filter on the verdict below the steps above and repeats them
+    # inside each other there, at a cost that grows with the square of the text.  It
+    # does not move one across a row number, and row numbers are never negative.
+    enough &= F.monotonically_increasing_id() >= 0
     return measured.select(
         "row.*",
         F.struct(
