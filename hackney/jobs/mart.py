@@ -90,16 +90,17 @@ def read_raw_zones(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return read_table(spark, wh.raw_zones, BRONZE_ZONES)
 
 
-def publish_silver_views(spark: SparkSession, wh: Warehouse, prefix: str = "") -> dict[str, DataFrame]:
+def publish_silver_views(spark: SparkSession, wh: Warehouse, prefix: str = "", lasting: bool = False) -> dict[str, DataFrame]:
     """Publish silver_trips, silver_zones and silver_trips_enriched as views.
 
     They are SQL views over the stored raw tables, so they hold no rows and
     see the raw tables as they are when read.  The lookup gets a broadcast
-    hint only after its size is checked.
+    hint only after its size is checked.  ``lasting`` views outlive the session.
     """
     zone_rows = read_raw_zones(spark, wh).limit(MAX_BROADCAST_ROWS + 1).count()
     hint = "/*+ BROADCAST(zp, zd) */" if zone_rows <= MAX_BROADCAST_ROWS else ""
     text = VIEW_SQL.read_text().format(
+        kind="VIEW" if lasting else "TEMPORARY VIEW",
         prefix=prefix,
         raw_trips=f"parquet.`{wh.raw_trips}`",
         raw_zones=f"parquet.`{wh.raw_zones}`",

@@ -2,9 +2,10 @@
 -- and are re-planned on every read, so a reloaded raw slice shows up without
 -- republishing.  {raw_trips} and {raw_zones} name the raw tables; {prefix}
 -- is prepended to the view names; {zone_hint} is a broadcast hint for the
--- lookup, given when its size has been checked.  The rows equal
+-- lookup, given when its size has been checked; {kind} says whether the
+-- views last beyond the session.  The rows equal
 -- hackney.plans.silver.
-CREATE OR REPLACE TEMPORARY VIEW {prefix}silver_trips AS
+CREATE OR REPLACE {kind} {prefix}silver_trips AS
 SELECT
     service_type,
     source_month,
@@ -44,11 +45,11 @@ WHERE pickup_at IS NOT NULL
   AND (trip_distance IS NULL OR trip_distance >= 0)
   AND (total_amount IS NULL OR total_amount >= 0);
 
-CREATE OR REPLACE TEMPORARY VIEW {prefix}silver_zones AS
+CREATE OR REPLACE {kind} {prefix}silver_zones AS
 SELECT CAST(locationid AS INT) AS location_id, borough, zone, service_zone
 FROM {raw_zones};
 
-CREATE OR REPLACE TEMPORARY VIEW {prefix}silver_trips_enriched AS
+CREATE OR REPLACE {kind} {prefix}silver_trips_enriched AS
 SELECT {zone_hint}
     t.*,
     zp.borough AS pu_borough,

@@ -27,10 +27,12 @@ from pyspark.sql import functions as F
 from hackney.jobs import ingest as ingest_jobs
 from hackney.jobs import mart as mart_jobs
 from hackney.jobs import passengers as passenger_jobs
+from hackney.jobs.catalog import publish_catalog
 from hackney.jobs.ingest import load_trip_slices, load_zone_lookup
 from hackney.jobs.layout import store_dims_by_value, store_fact_by_pickup_month, store_zone_buckets
 from hackney.mart import Mart
-from hackney.plans import audit, demand, fleet, models, money, network, routes, scorecards, silver, trip_times
+from hackney.operators.conform import conform_feed
+from hackney.plans import audit, demand, fleet, models, money, network, pooling, reissue, routes, scorecards, silver, trip_times
 from hackney.session import fresh_dir, shared_dir
 from hackney.sources.feeds import FEED_TABLES, ZONE_TABLE, table_path
 from hackney.sources.tables import table_exists, touch
@@ -420,6 +422,20 @@ def fare_arithmetic_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit.fare_arithmetic(stored(spark, source_dir).silver_trips)
 
 
+def ride_pooling_potential(spark: SparkSession, source_dir: str, max_wait_s: int = 300) -> DataFrame:
+    g = stored(spark, source_dir).gold
+    return pooling.ride_pooling_potential(g.fact_trips, g.dim_zone, max_wait_s)
+
+
+def audit_reissued_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the reissued green feed changes against the first delivery."""
+    old, new = (
+        conform_feed(spark.read.parquet(table_path(source_dir, table)), "green", load_ts)
+        for table, load_ts in ((FEED_TABLES["green"], FIRST_LOAD_TS), ("green_trips_reissue", RELOAD_TS))
+    )
+    return reissue.reissue_changes(old, new)
+
+
 def deduplicate_trip_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _warehouse(spark, "unique-fact")
     unique, _, _ = mart_jobs.deduplicate_fact(spark, stored(spark, source_dir).gold, wh)
@@ -459,6 +475,10 @@ def publish_silver_views(spark: SparkSession, source_dir: str) -> DataFrame:
     return mart_jobs.publish_silver_views(spark, wh)["silver_trips_enriched"]
 
 
+def publish_mart_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    return publish_catalog(spark, stored(spark, source_dir).warehouse)
+
+
 def build_gold_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _warehouse(spark, "gold")
     mart_jobs.load_delivery(spark, source_dir, wh, FIRST_LOAD_TS)
