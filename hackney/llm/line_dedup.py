@@ -13,12 +13,15 @@ with another emits no variants.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hackney.session import shared_dir
 
-GAP = r"[ \t-\r]+"
+#: White space within a line, other than the space.
+OTHER_GAP = r"[\t\x0B-\r]"
 
 
 def duplicate_lines(
@@ -36,12 +39,12 @@ def duplicate_lines(
     that repeat an id count as one document.
     """
     shared_dir(docs.sparkSession)
-    lines = (
-        docs.where(F.col(id_column).isNotNull())
-        .select(F.col(id_column).alias("id"), F.posexplode(F.split(text_column, "\n")).alias("at", "line"))
-    )
+    named = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    lines = named.select("id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    # The generator gives words as hashes, so the filter on their number cuts no line again.
+    hashes = F.transform(F.split("text", "\n"), lambda line: F.transform(_words(line), lambda w: F.xxhash64(w)))
     keyed = (
-        lines.select("id", "at", _words("line").alias("words"))
+        named.select("id", F.posexplode(hashes).alias("at", "words"))
         .where(F.size("words") >= min_words)
         .select("id", "at", F.xxhash64("words").alias("key"), *_halves(F.col("words")))
         .checkpoint()
@@ -70,8 +73,10 @@ def remove_lines(docs: DataFrame, repeated: DataFrame, id_column: str = "doc_id"
     return docs.join(found, id_column, "left").withColumn(text_column, text).drop("_repeated")
 
 
-def _words(line: str) -> Column:
-    return F.array_remove(F.split(line, GAP), "")
+def _words(line: Column) -> Column:
+    # With spaces alone, lines are cut at a plain character, which is faster than at a pattern.
+    spaced = F.when(line.rlike(OTHER_GAP), F.regexp_replace(line, OTHER_GAP, " ")).otherwise(line)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _halves(words: Column) -> list[Column]:
@@ -99,31 +104,40 @@ def _near_keys(distinct: DataFrame, lines: DataFrame) -> DataFrame:
         .groupBy("id", "at", "key")
         .agg(F.max("front").alias("back_open"), F.min("front").alias("front_shut"))
     )
-    # Lines travel as they stand; only the few that are wanted are cut into words.
-    texts = lines.join(open_lines, ["id", "at"]).withColumn("words", _words("line")).drop("line").checkpoint()
+    # Lines are stored and travel as text; as arrays of words they take twice the room.
+    texts = lines.join(open_lines, ["id", "at"]).checkpoint()
 
     size = F.size("words")
-    places = F.filter(
-        F.sequence(F.lit(1), size),
-        lambda i: (F.col("back_open") & (i > F.floor((size - 1) / 2))) | (~F.col("front_shut") & (i <= F.floor(size / 2) + 1)),
-    )
+    first = F.when(F.col("front_shut"), F.floor((size - 1) / 2) + 1).otherwise(1).cast("int")
+    last = F.when(F.col("back_open"), size).otherwise(F.floor(size / 2) + 1).cast("int")
     # A line's hash is the XOR of its words' hashes with their places.  Running
     # sums give that of every variant at once: words before the gap keep their place, words after it move up by one.
-    summed = texts.select(
-        "key",
-        F.struct("id", "at").alias("line"),
-        places.alias("places"),
+    sums = F.struct(
         _running_xor(F.transform("words", lambda w, i: F.xxhash64(w, i))).alias("kept"),
         _running_xor(F.transform("words", lambda w, i: F.xxhash64(w, i - 1))).alias("moved"),
-    ).checkpoint()
-    variants = summed.select("key", "line", "kept", "moved", F.explode("places").alias("gap")).select(
-        "key",
-        "line",
-        "gap",
-        F.get("kept", F.col("gap") - 1)
-        .bitwiseXOR(F.get("moved", F.col("gap")))
-        .bitwiseXOR(F.element_at("moved", -1))
-        .alias("variant"),
+    )
+
+    def without(s: Column, gap: Column) -> Column:
+        return F.get(s["kept"], gap - 1).bitwiseXOR(F.get(s["moved"], gap)).bitwiseXOR(F.element_at(s["moved"], -1))
+
+    summed = (
+        texts.select("key", "id", "at", "front_shut", "back_open", _words(F.col("line")).alias("words"))
+        .select(
+            "key",
+            F.struct("id", "at").alias("line"),
+            first.alias("first"),
+            _once(
+                sums,
+                lambda s: F.struct(
+                    F.element_at(s["kept"], -1).alias("whole"),
+                    F.transform(F.sequence(first, last), lambda gap: without(s, gap)).alias("variants"),
+                ),
+            ).alias("hashes"),
+        )
+        .checkpoint()
+    )
+    variants = summed.select("key", "line", "first", F.posexplode("hashes.variants").alias("place", "variant")).select(
+        "key", "line", (F.col("first") + F.col("place")).alias("gap"), "variant"
     )
     # Changed word: the same variant with the gap at the same place.
     heads = (
@@ -134,7 +148,7 @@ def _near_keys(distinct: DataFrame, lines: DataFrame) -> DataFrame:
     changed = variants.join(heads, ["variant", "gap"]).select("key", F.col("head.key").alias("earlier"), "gap", "line", F.col("head.line").alias("before"))
     # Added word: the variant is the other line itself, and either may be the earlier one.
     whole = summed.select(
-        F.element_at("kept", -1).alias("variant"), F.col("key").alias("other"), F.col("line").alias("other_line")
+        F.col("hashes.whole").alias("variant"), F.col("key").alias("other"), F.col("line").alias("other_line")
     )
     added = variants.join(whole, "variant")
     longer = added.select("key", F.col("other").alias("earlier"), "gap", "line", F.col("other_line").alias("before"))
@@ -144,11 +158,11 @@ def _near_keys(distinct: DataFrame, lines: DataFrame) -> DataFrame:
     )
     pairs = changed.union(longer).union(shorter).where("before < line").select("key", "earlier", "gap").distinct()
 
-    words = texts.select("key", "words")
+    words = F.struct(_words(F.col("line")).alias("new"), _words(F.col("old")).alias("old"))
     return (
-        pairs.join(words, "key")
-        .join(words.select(F.col("key").alias("earlier"), F.col("words").alias("old")), "earlier")
-        .where(_one_edit(F.col("words"), F.col("old"), F.col("gap")))
+        pairs.join(texts.select("key", "line"), "key")
+        .join(texts.select(F.col("key").alias("earlier"), F.col("line").alias("old")), "earlier")
+        .where(_once(words, lambda w: _one_edit(w["new"], w["old"], F.col("gap"))))
         .select("key")
         .distinct()
     )
@@ -157,6 +171,11 @@ def _near_keys(distinct: DataFrame, lines: DataFrame) -> DataFrame:
 _HALVES = ("first", "last", "first_less", "last_less")
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Apply ``use`` to a value that is computed once, however often it is named."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _rest(words: Column, gap: Column) -> Column:
     return F.concat(F.slice(words, 1, gap - 1), F.slice(words, gap + 1, F.size(words)))
 
