@@ -29,12 +29,12 @@ def store_fact_by_pickup_month(spark: SparkSession, fact: DataFrame, path: str)
     holds one contiguous stretch of time, so it writes into one month (two
     at a boundary) instead of every task writing a file for every month.
     The ranges come from a sample, so a month with a third of all trips
-    simply gets a third of the tasks.  Within a file rows are ordered by
+    simply gets a third of the tasks.  Their number follows the shuffle
+    settings.  Within a file rows are ordered by
     pickup time, so a range inside a month skips row groups too.
     """
-    n = spark.sparkContext.defaultParallelism
     with_month = fact.withColumn("pickup_month", month_int_key("pickup_at"))
-    spread = with_month.repartitionByRange(n, "pickup_month", "pickup_at").sortWithinPartitions(
+    spread = with_month.repartitionByRange("pickup_month", "pickup_at").sortWithinPartitions(
         "pickup_month", "pickup_at"
     )
     replace_table(spread, path, ["pickup_month"])

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hackney.functions.expressions import col, present_text
+from hackney.functions.expressions import col
 
 
 def null_or_non_negative(c: Column | str) -> Column:
@@ -61,15 +59,3 @@ def rejection_reasons(
     }
     flags = [F.when(broken[name], F.lit(name)) for name in REJECTION_RULES]
     return F.array_compact(F.array(*flags))
-
-
-def filter_present(df: DataFrame, column: str) -> DataFrame:
-    """Drop NULL and, for text, blank values."""
-    c = F.col(column)
-    if dict(df.dtypes)[column] == "string":
-        return df.where(present_text(c))
-    return df.where(c.isNotNull())
-
-
-def filter_in(df: DataFrame, column: str, values: Iterable) -> DataFrame:
-    return df.where(F.col(column).isin(*list(values)))

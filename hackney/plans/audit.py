@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from hackney.functions.expressions import round_decimal_2dp
 from hackney.functions.measures import trip_count
@@ -15,6 +16,7 @@ from hackney.operators.joins import bounded_broadcast, broadcast_if_small
 from hackney.plans.common import nulls_last
 from hackney.plans.gold import Gold
 from hackney.plans.silver import unified_times
+from hackney.schemas import BRONZE_TRIPS, LINEAGE_COLUMNS
 
 
 def load_coverage(bronze: DataFrame) -> DataFrame:
@@ -45,16 +47,19 @@ def off_month_trips(trips: DataFrame) -> DataFrame:
 def unknown_zone_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Per role and zone id, valid trips whose id has no lookup row.
 
-    Trips are first counted per id (a partial aggregation), so only distinct
-    ids meet the lookup in the anti-join.
+    One pass counts trips per pair of ids; both roles are derived from the
+    pairs, and only distinct ids meet the lookup in the anti-join.
     """
     known = broadcast_if_small(zones.select(F.col("location_id").alias("__known")).distinct())
-    parts = []
-    for role, column in (("pickup", "pu_location_id"), ("dropoff", "do_location_id")):
-        per_id = trips.groupBy(F.col(column).alias("location_id")).agg(trip_count().alias("trips"))
-        orphans = per_id.join(known, per_id["location_id"] == known["__known"], "left_anti")
-        parts.append(orphans.select(F.lit(role).alias("role"), "location_id", "trips"))
-    return reduce(DataFrame.unionByName, parts).orderBy("role", nulls_last("location_id"))
+    pairs = trips.groupBy("pu_location_id", "do_location_id").agg(trip_count().alias("__n"))
+    roles = F.create_map(F.lit("pickup"), F.col("pu_location_id"), F.lit("dropoff"), F.col("do_location_id"))
+    per_id = (
+        pairs.select("__n", F.explode(roles).alias("role", "location_id"))
+        .groupBy("role", "location_id")
+        .agg(F.sum("__n").alias("trips"))
+    )
+    orphans = per_id.join(known, per_id["location_id"] == known["__known"], "left_anti")
+    return orphans.orderBy("role", nulls_last("location_id"))
 
 
 def fact_duplicate_keys(fact: DataFrame) -> DataFrame:
@@ -185,18 +190,8 @@ def gold_quality_report(gold: Gold) -> DataFrame:
     return report.withColumn("passed", F.col("failures") == 0).orderBy("table_name", "column_name", "check_name")
 
 
-# Raw fields profiled per feed slice.
-PROFILED_FIELDS = (
-    "passenger_count",
-    "trip_distance",
-    "ratecodeid",
-    "payment_type",
-    "fare_amount",
-    "tip_amount",
-    "total_amount",
-    "congestion_surcharge",
-    "airport_fee",
-)
+# Raw fields profiled per feed slice: all that a feed delivers.
+PROFILED_FIELDS = tuple(c for c in BRONZE_TRIPS.names if c not in LINEAGE_COLUMNS)
 
 
 def feed_quality_profile(bronze: DataFrame) -> DataFrame:
@@ -205,13 +200,14 @@ def feed_quality_profile(bronze: DataFrame) -> DataFrame:
     One aggregation pass over the raw table; the per-slice row of counters
     is then unpivoted to one row per field.  Compared month over month it
     shows a broken delivery (a field that turned NULL, a sign flip) before
-    it reaches gold.
+    it reaches gold.  Times and texts are never zero or negative.
     """
     aggs = [trip_count().alias("rows")]
     for c in PROFILED_FIELDS:
-        v = F.col(c)
+        is_number = isinstance(BRONZE_TRIPS[c].dataType, NumericType)
+        v = F.col(c) if is_number else F.lit(None).cast("int")
         aggs += [
-            F.count_if(v.isNull()).cast("bigint").alias(f"{c}__null"),
+            F.count_if(F.col(c).isNull()).cast("bigint").alias(f"{c}__null"),
             F.count_if(v == 0).cast("bigint").alias(f"{c}__zero"),
             F.count_if(v < 0).cast("bigint").alias(f"{c}__negative"),
         ]

@@ -6,20 +6,35 @@ tables: no shuffle, so they are cheap to publish as views and to re-derive.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hackney.functions.expressions import duration_minutes
+from hackney.functions.expressions import duration_minutes, in_calendar_year
 from hackney.operators.filters import rejection_reasons, valid_trip
 from hackney.operators.joins import join_roles
 from hackney.schemas import SILVER_MONEY_COLUMNS, ZONE_TEXT_COLUMNS
 
 
+PICKUP_TIMES = ("pickup_datetime", "tpep_pickup_datetime", "lpep_pickup_datetime")
+
+
+def raw_trips_around_year(bronze: DataFrame, year: int) -> DataFrame:
+    """Raw trips with any pickup time in the year.
+
+    The time of pickup is one of these, so every trip of the year is among them.
+    Unlike a filter on the unified time, this one reaches the scan.
+    """
+    return bronze.where(reduce(or_, (in_calendar_year(c, year) for c in PICKUP_TIMES)))
+
+
 def unified_times(bronze: DataFrame) -> DataFrame:
     """Add pickup_at and dropoff_at: generic, then yellow, then green time."""
     return bronze.withColumns(
         {
-            "pickup_at": F.coalesce("pickup_datetime", "tpep_pickup_datetime", "lpep_pickup_datetime"),
+            "pickup_at": F.coalesce(*PICKUP_TIMES),
             "dropoff_at": F.coalesce(
                 "dropoff_datetime", "tpep_dropoff_datetime", "lpep_dropoff_datetime"
             ),

@@ -97,12 +97,19 @@ def top_zones_by_p90_duration(fact: DataFrame, dim_zone: DataFrame, year: int =
 
 
 def zone_pair_duration_percentiles(trips: DataFrame, year: int = 2021) -> DataFrame:
-    """Exact median and 90th percentile per (pickup id, dropoff id) pair."""
+    """Exact median and 90th percentile per (pickup id, dropoff id) pair.
+
+    Trips are first counted per pair and duration, so a busy pair is spread
+    over all tasks.
+    """
+    pair = ["pu_location_id", "do_location_id"]
     timed = trips.where(in_calendar_year("pickup_at", year) & F.col("trip_duration_min").isNotNull())
-    p = F.percentile(F.col("trip_duration_min"), [0.5, 0.9])
+    p = F.percentile(F.col("trip_duration_min"), [0.5, 0.9], F.col("__n"))
     return (
-        timed.groupBy("pu_location_id", "do_location_id")
-        .agg(trip_count().alias("trips"), p.alias("__p"))
+        timed.groupBy(*pair, "trip_duration_min")
+        .agg(trip_count().alias("__n"))
+        .groupBy(*pair)
+        .agg(F.sum("__n").alias("trips"), p.alias("__p"))
         .select(
             "pu_location_id",
             "do_location_id",

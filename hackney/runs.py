@@ -34,6 +34,7 @@ from hackney.mart import Mart
 from hackney.operators.conform import conform_feed
 from hackney.plans import audit, demand, fleet, models, money, network, pooling, reissue, routes, scorecards, silver, trip_times
 from hackney.session import fresh_dir, shared_dir
+from hackney.plans.gold import dim_zone
 from hackney.sources.feeds import FEED_TABLES, ZONE_TABLE, table_path
 from hackney.sources.tables import table_exists, touch
 from hackney.streaming import feeds as streams
@@ -78,11 +79,11 @@ _stored_lock = threading.Lock()
 
 def _code_digest() -> str:
     """Digest of this library's code, so a stored mart built by another
-    version is never reused."""
+    version is never reused.  The reference SQL builds nothing and is left out."""
     root = Path(__file__).parent
     h = hashlib.sha1()
     for path in sorted(root.rglob("*")):
-        if path.suffix in (".py", ".sql"):
+        if path.suffix in (".py", ".sql") and "sql" not in path.relative_to(root).parts:
             h.update(path.relative_to(root).as_posix().encode())
             h.update(path.read_bytes())
     return h.hexdigest()
@@ -153,7 +154,7 @@ def build_silver_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_silver_zones(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stored(spark, source_dir).silver_zones
+    return mart(spark, source_dir).silver_zones
 
 
 def build_silver_trips_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -181,7 +182,7 @@ def build_dim_vendor(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_dim_zone(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stored(spark, source_dir).gold.dim_zone
+    return dim_zone(mart(spark, source_dir).silver_zones)
 
 
 def build_fact_trips(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -324,7 +325,8 @@ def top_zones_by_p90_duration(spark: SparkSession, source_dir: str, year: int =
 
 
 def zone_pair_duration_percentiles(spark: SparkSession, source_dir: str, year: int = 2021) -> DataFrame:
-    return trip_times.zone_pair_duration_percentiles(stored(spark, source_dir).silver_trips, year)
+    raw = silver.raw_trips_around_year(stored(spark, source_dir).raw_trips, year)
+    return trip_times.zone_pair_duration_percentiles(silver.silver_trips(raw), year)
 
 
 # Routes -----------------------------------------------------------------
@@ -466,7 +468,7 @@ def ingest_zone_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def preview_bronze_rows(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
-    return ingest_trip_feeds(spark, source_dir).limit(n)
+    return stored(spark, source_dir).raw_trips.limit(n)
 
 
 def publish_silver_views(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -513,7 +515,7 @@ def layout_fact_by_pickup_month(spark: SparkSession, source_dir: str) -> DataFra
 
 def layout_zone_buckets(spark: SparkSession, source_dir: str, buckets: int = 8) -> DataFrame:
     table = f"dim_zone_buckets_{uuid.uuid4().hex[:8]}"
-    dim = stored(spark, source_dir).gold.dim_zone
+    dim = build_dim_zone(spark, source_dir)
     return store_zone_buckets(spark, dim, buckets, table, fresh_dir(spark, "zone_buckets"))
 
 

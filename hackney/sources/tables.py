@@ -66,13 +66,6 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer.parquet(path)
 
 
-def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def write_csv(df: DataFrame, path: str) -> None:
     """Export with a header row, replacing the target folder."""
     df.write.mode("overwrite").option("header", True).csv(path)
@@ -111,8 +104,3 @@ def append_jdbc(
     for k, v in (properties or {}).items():
         writer = writer.option(k, v)
     writer.jdbc(url, table)
-
-
-def publish_view(df: DataFrame, name: str) -> None:
-    """Name a query without storing rows."""
-    df.createOrReplaceTempView(name)
