@@ -31,11 +31,11 @@ def duplicate_lines(
 
     Returns one row per document with such lines: the id and ``repeated``,
     the sorted positions (from 0) of the lines to remove.  A line repeats an earlier one, by
-    document id and position, when their words are equal or one edit apart.
-    White space does not count.
+    document id and position, when their words are equal, or when they are one
+    edit apart and both have ``min_words`` words or more: in shorter lines one
+    word carries too much of the meaning.  White space does not count.
 
-    Lines under ``min_words`` words are left alone, as one word then carries
-    too much of the meaning; so are NULL and empty texts and rows without an id.  Rows
+    Lines without a word are left alone; so are NULL texts and rows without an id.  Rows
     that repeat an id count as one document.
     """
     shared_dir(docs.sparkSession)
@@ -45,15 +45,15 @@ def duplicate_lines(
     hashes = F.transform(F.split("text", "\n"), lambda line: F.transform(_words(line), lambda w: F.xxhash64(w)))
     keyed = (
         named.select("id", F.posexplode(hashes).alias("at", "words"))
-        .where(F.size("words") >= min_words)
-        .select("id", "at", F.xxhash64("words").alias("key"), *_halves(F.col("words")))
+        .where(F.size("words") > 0)
+        .select("id", "at", F.xxhash64("words").alias("key"), *_halves(F.col("words"), min_words))
         .checkpoint()
     )
     distinct = (
         keyed.groupBy("key").agg(F.min(F.struct("id", "at", "first", "last", "first_less", "last_less")).alias("line"))
     ).select("key", "line.*").checkpoint()
 
-    near = _near_keys(distinct, lines)
+    near = _near_keys(distinct.where(F.col("first").isNotNull()), lines)
     kept = distinct.join(near, "key", "left_anti").select("key", F.struct("id", "at").alias("kept"))
     # A key without a kept line has an earlier near copy: all its lines go.
     return (
@@ -79,15 +79,20 @@ def _words(line: Column) -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
-def _halves(words: Column) -> list[Column]:
-    """Keys of the first and last half, as the shorter and as the longer line of a pair."""
+def _halves(words: Column, min_words: int) -> list[Column]:
+    """Keys of the first and last half, as the shorter and as the longer line of a pair.
+
+    NULL for lines under ``min_words`` words, which only equal lines repeat.
+    """
     size = F.size(words)
     columns = []
     for suffix, length in (("", size), ("_less", size - 1)):
         half = F.floor(length / 2).cast("int")
         rest = length - half
-        columns.append(F.xxhash64(length, F.lit("first"), F.slice(words, 1, half)).alias(f"first{suffix}"))
-        columns.append(F.xxhash64(length, F.lit("last"), F.slice(words, size - rest + 1, rest)).alias(f"last{suffix}"))
+        first = F.xxhash64(length, F.lit("first"), F.slice(words, 1, half))
+        last = F.xxhash64(length, F.lit("last"), F.slice(words, size - rest + 1, rest))
+        columns.append(F.when(size >= min_words, first).alias(f"first{suffix}"))
+        columns.append(F.when(size >= min_words, last).alias(f"last{suffix}"))
     return columns
 
 
