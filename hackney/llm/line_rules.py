@@ -36,6 +36,11 @@ BOILERPLATE = (
     "skip to content",
     "powered by",
 )
+#: What a line holds of page furniture: menu entries with their separators, and phrases with the words around them.
+FURNITURE = (
+    r"[^|›»•·>]{0,40}[|›»•·>](?:[^|›»•·>]{0,40}[|›»•·>]){2,}[^|›»•·>]{0,40}"
+    rf"|.{{0,20}}(?i:{'|'.join(BOILERPLATE)}).{{0,20}}"
+)
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -126,5 +131,8 @@ def judge_lines(docs: DataFrame, min_kept_percent: int = 50, text_column: str =
 
 
 def _passes(line: Column) -> Column:
+    """Whether a line is running text and not for the most part page furniture."""
     phrases = "|".join(BOILERPLATE)
-    return line.rlike(SENTENCE) & ~line.rlike(MENU) & ~line.rlike(f"(?i){phrases}")
+    clean = ~line.rlike(MENU) & ~line.rlike(f"(?i){phrases}")
+    # Only lines with a mark of furniture are measured.
+    return line.rlike(SENTENCE) & (clean | (2 * F.length(F.regexp_replace(line, FURNITURE, "")) >= F.length(line)))
