@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hackney.llm import (
     decontaminate,
@@ -17,6 +18,7 @@ from hackney.llm import (
     line_rules,
     mixing,
     ngram_join,
+    packing,
     passages,
     secrets,
     sequence_files,
@@ -94,3 +96,10 @@ def training_mix(spark: SparkSession, folder: str) -> DataFrame:
     docs = _documents(spark, folder).withColumn("topic", mixing.text_form())
     sums = mixing.tempered(mixing.token_sums(docs, MIX_COLUMNS))
     return mixing.mix_sources(docs, sums, mixing.column_shares(sums)).drop("text")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of a document lies in sequences of 4,096 tokens that all have the corpus's mix of sources."""
+    pieces = packing.pack(_documents(spark, folder), tokenizer("word_bpe_49k.json"))
+    place = ("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    return pieces.select(*place)
