@@ -10,87 +10,24 @@ a file into memory and reads any row without parsing.  Beside it stands a
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyarrow import fs, ipc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: How byte-level vocabularies split a text before merging.
-_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Where white space is next to a space, a cut at the space could change the split.
-_WIDE_GAP = re.compile(r" \s|\s ")
-#: Letters from here on may be classed differently by other releases of Unicode.
-_LATIN_END = "\u0250"
-#: Encoded pieces of text that a worker keeps: the first, as common ones come early.
-_KEPT = 600_000
+from hackney.llm.pieces import PieceEncoder, byte_encoder
+from hackney.llm.words import slices
+
 #: Rows written to a file at once.
 _BATCH = 256
 
-
-class Encoder:
-    """Encodes whole texts with a byte-level vocabulary of the tokenizers library.
-
-    A text is cut at single spaces, where no token reaches across, and each
-    distinct piece is encoded once.  Other texts go to the library whole.
-    """
-
-    def __init__(self, vocabulary: str) -> None:
-        from tokenizers import Tokenizer, pre_tokenizers
-
-        self.library = Tokenizer.from_str(vocabulary)
-        self.type = np.dtype("<u2" if self.library.get_vocab_size() <= 1 << 16 else "<u4")
-        self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
-        # The library writes each byte as a visible character; learn which from
-        # characters whose UTF-8 forms hold every byte there is.
-        shown = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        samples = [*range(0x800), *range(0x800, 0xD000, 0x400), *range(0xE000, 0x10000, 0x400)]
-        samples += [0xD000, *range(0x10000, 0x110000, 0x10000)]
-        self.shown = {b: s for c in map(chr, samples) for b, s in zip(c.encode(), shown.pre_tokenize_str(c)[0][0])}
-        self.packed = [i.to_bytes(self.type.itemsize, "little") for i in range(self.library.get_vocab_size())]
-        self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
-
-    def _piece(self, piece: str) -> bytes:
-        if not piece.isascii() and max(piece) >= _LATIN_END:
-            return np.array(self.library.encode(piece, add_special_tokens=False).ids, self.type).tobytes()
-        return b"".join(map(self._word, _WORDS.findall(piece)))
-
-    def _word(self, word: str) -> bytes:
-        found = self.words.get(word)
-        if found is None:
-            tokens = self.library.model.tokenize(word.encode().decode("latin-1").translate(self.shown))
-            found = b"".join([self.packed[t.id] for t in tokens])
-            if len(self.words) < _KEPT:
-                self.words[word] = found
-        return found
-
-    def encode(self, text: str | None) -> bytes:
-        """The ids of a text, without added tokens, as little-endian integers."""
-        if not text:
-            return b""
-        if _WIDE_GAP.search(text) or any(name in text for name in self.special):
-            return np.array(self.library.encode(text, add_special_tokens=False).ids, self.type).tobytes()
-        first, *rest = text.split(" ")
-        known, ids = self.pieces, []
-        for piece in chain((first,), map(" ".__add__, rest)):
-            found = known.get(piece)
-            if found is None:
-                found = self._piece(piece)
-                if len(known) < _KEPT:
-                    known[piece] = found
-            ids.append(found)
-        return b"".join(ids)
-
-
-_encoders: dict[str, Encoder] = {}
+_encoders: dict[str, PieceEncoder] = {}
 
 
 def write_sequences(
@@ -116,7 +53,7 @@ def write_sequences(
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoders.get(vocabulary_path) or _encoders.setdefault(vocabulary_path, Encoder(vocabulary.value))
+        encoder = _encoders.get(vocabulary_path) or _encoders.setdefault(vocabulary_path, byte_encoder(vocabulary.value))
         task = TaskContext.get()
         name = f"part-{task.partitionId():06d}"
         total = _write_part(batches, encoder, end_id, length, folder, name, task.taskAttemptId())
@@ -132,11 +69,10 @@ def write_sequences(
     return sorted((row["name"], row["tokens"]) for row in written.collect())
 
 
-def _write_part(batches, encoder: Encoder, end_id: int, length: int, folder: str, name: str, attempt: int) -> int:
+def _write_part(batches, encoder: PieceEncoder, end_id: int, length: int, folder: str, name: str, attempt: int) -> int:
     """Write the documents of one task; the number of ids written."""
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root, recursive=True)
-    end = np.array([end_id], encoder.type).tobytes()
     ids_type = pa.list_(pa.from_numpy_dtype(encoder.type), length)
     schema = pa.schema([("ids", ids_type), ("mask", pa.list_(pa.bool_(), length))])
     doc_schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64())])
@@ -157,17 +93,15 @@ def _write_part(batches, encoder: Encoder, end_id: int, length: int, folder: str
         ipc.new_file(docs_out, doc_schema) as index,
     ):
         for batch in batches:
-            sizes = []
-            for text in batch.column("text"):
-                ids = encoder.encode(text.as_py()) + end
-                sizes.append(len(ids) // encoder.type.itemsize)
-                held += ids
-                if len(held) >= _BATCH * row_bytes:
-                    whole = len(held) // row_bytes * row_bytes
-                    sequences.write_batch(rows(bytes(held[:whole])))
-                    del held[:whole]
-            total += sum(sizes)
-            index.write_batch(pa.record_batch([batch.column("id"), pa.array(sizes, pa.int64())], doc_schema))
+            for part in slices(batch.column("text").to_pylist(), 1 << 24):
+                own = batch.slice(part.start, part.stop - part.start)
+                ids, sizes = encoder.encode(own.column("text"))
+                held += np.insert(ids, np.cumsum(sizes), end_id).astype(encoder.type).tobytes()
+                for start in range(0, len(held) - _BATCH * row_bytes + 1, _BATCH * row_bytes):
+                    sequences.write_batch(rows(bytes(held[start : start + _BATCH * row_bytes])))
+                del held[: len(held) // (_BATCH * row_bytes) * (_BATCH * row_bytes)]
+                total += int(sizes.sum()) + len(sizes)
+                index.write_batch(pa.record_batch([own.column("id"), pa.array(sizes + 1)], doc_schema))
         if held:
             sequences.write_batch(rows(bytes(held)))
     for draft, path in zip(drafts, names):
