@@ -106,8 +106,10 @@ def repair(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.sum("cost").alias("cost"), F.array_join(ordered["edits"], "").alias("audit"), F.sum("illegal").alias("illegal")
     )
     left = chosen.select("conv_id", "stretch", F.posexplode(F.arrays_zip("at", F.col("roles").alias("given"))).alias("i", "turn"))
-    turns = left.select("conv_id", F.struct("stretch", "i").alias("place"), "turn.*").join(marked.select("at", "role", "text"), "at", "left")
-    return audits, turns.select("conv_id", "place", F.coalesce("given", "role").alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    left = left.select("conv_id", F.struct("stretch", "i").alias("place"), "turn.*")
+    kept = left.join(marked.select("at", "role", "text"), "at").withColumn("role", F.coalesce("given", "role"))
+    inserted = left.where("at IS NULL").select("conv_id", "place", F.col("given").alias("role"), F.lit("").alias("text"))
+    return audits, kept.select("conv_id", "place", "role", "text").union(inserted)
 
 
 def text_digests(turns: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hackney.llm.pieces import PieceEncoder, word_encoder
+from hackney.llm.pieces import AT_ONCE, PieceEncoder, word_encoder
 from hackney.llm.words import slices
 from hackney.session import fresh_dir
 
@@ -149,7 +149,7 @@ def _encode(batches: Iterator[pa.RecordBatch], encoder: PieceEncoder, end_id: in
     """The ids of each document, and the tokens before it in the part for the same queue."""
     part, sums = TaskContext.get().partitionId(), {}
     for batch in batches:
-        for piece in slices(batch.column("text").to_pylist(), 1 << 24):
+        for piece in slices(batch.column("text").to_pylist(), AT_ONCE):
             rows = batch.slice(piece.start, piece.stop - piece.start)
             ids, counts = encoder.encode(rows.column("text"))
             ends = np.cumsum(counts)

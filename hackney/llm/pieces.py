@@ -8,7 +8,7 @@ it has not met lately, and Arrow puts the ids of all pieces together again.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,22 @@ _OTHER = r"[^\n -~\x{a1}-\x{24f}]"
 #: White space of any kind.
 _SPACE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
 #: Words that a worker remembers, at most twice over.
-_KEPT = 600_000
+_KEPT = 500_000
+#: Marks that often follow a word and are a word of their own.
+_STOPS = (".", ",")
+#: Bytes of text encoded at once.
+AT_ONCE = 1 << 23
+
+
+def parts(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """(first, number) of consecutive texts that together have about AT_ONCE bytes; a longer text is alone."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64))
+    first = 0
+    while first < len(texts):
+        before = ends[first - 1] if first else 0
+        number = max(1, int(np.searchsorted(ends, before + AT_ONCE, "right")) - first)
+        yield first, number
+        first += number
 
 
 class Recent(dict):
@@ -76,10 +91,17 @@ class PieceEncoder:
         strange = {int(i): names[i] for i in np.flatnonzero(pc.match_substring_regex(pieces, _OTHER))}
         for i in strange:
             names[i] = ""
-        # No other piece holds a carriage return, so all can be lower-cased at once.
-        text = gap + f"\r{gap}".join(names)
-        words, split = self.words.__getitem__, self.split.findall
-        parts = [b"".join(map(words, split(x))) for x in (text.lower() if self.lower else text).split("\r")]
+        if self.lower:
+            # No other piece holds a carriage return, so all can be lower-cased at once.
+            names = "\r".join(names).lower().split("\r")
+        words, parts = self.words, []
+        for name in names:
+            if name.isalpha():
+                parts.append(words[gap + name])
+            elif name[-1:] in _STOPS and name[:-1].isalpha():
+                parts.append(words[gap + name[:-1]] + words[name[-1]])
+            else:
+                parts.append(b"".join(map(words.__getitem__, self.split.findall(gap + name))))
         for i, name in strange.items():
             parts[i] = self.others[gap + name]
         return parts

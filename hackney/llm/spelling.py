@@ -30,6 +30,8 @@ from hackney.session import shared_dir
 WORD = re.compile("[A-Za-zÀ-ÿ]+")
 #: Words in a block; of a larger group, every two blocks meet in a place of their own.
 BLOCK = 2048
+#: Distinct words that a task counts before it hands them on.
+_COUNTED = 200_000
 #: Letters are counted in so many places; letters that share one only let more pairs through to the exact check.
 _PLACES = 32
 #: Words up to this length are verified many at once, longer ones each on its own.
@@ -41,17 +43,25 @@ def word_counts(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """How often each word (word, n) occurs in all texts; a NULL text has none."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: Counter[str] = Counter()
         for batch in batches:
             texts = batch.column(0).to_pylist()
-            for part in slices(texts, 1 << 24):
+            for part in slices(texts, 1 << 20):
                 # bytes.lower() knows ASCII letters only.
                 joined = "\n".join(text or "" for text in texts[part]).encode("utf-8", "surrogatepass").lower()
-                found = Counter(WORD.findall(joined.decode("utf-8", "surrogatepass")))
-                yield pa.RecordBatch.from_pydict({"word": pa.array(found, pa.string()), "n": pa.array(found.values(), pa.int64())})
+                found.update(WORD.findall(joined.decode("utf-8", "surrogatepass")))
+                if len(found) >= _COUNTED:
+                    yield _counts(found)
+                    found.clear()
+        yield _counts(found)
 
     return docs.select(text_column).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _counts(found: Counter[str]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
+
+
 def spelling_variants(words: DataFrame, ratio: int = 2) -> DataFrame:
     """Near words, usual form and root of each word in ``words(word, n)``.
 
@@ -212,8 +222,8 @@ def one_edit(words: np.ndarray, one: np.ndarray, two: np.ndarray, front: np.ndar
 
     size, ahead = sizes[one], sizes[two] - sizes[one]
     good = np.zeros(len(one), bool)
-    for start in range(0, len(one), 1 << 18):
-        part = slice(start, start + (1 << 18))
+    for start in range(0, len(one), 1 << 15):
+        part = slice(start, start + (1 << 15))
         a, b, more = table[one[part]], table[two[part]], ahead[part]
         # Equal characters from the front, and behind the edit up to the end.
         head = np.minimum((a != b).argmax(axis=1), size[part])
