@@ -65,7 +65,11 @@ def load_trip_slices(
     replaced are the (source_month, service_type) pairs present in the
     batches, taken from each row's own feed month.
     """
-    batch = prepare_trip_batch(feeds, load_ts or utc_now())
+    return store_trip_batch(spark, prepare_trip_batch(feeds, load_ts or utc_now()), raw_path)
+
+
+def store_trip_batch(spark: SparkSession, batch: DataFrame, raw_path: str) -> DataFrame:
+    """Replace the slices present in a prepared batch."""
     create_table_if_missing(spark, raw_path, BRONZE_TRIPS, SLICE_COLUMNS)
     replace_partitions(batch, raw_path, SLICE_COLUMNS)
     return read_raw_trips(spark, raw_path)

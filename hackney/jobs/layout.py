@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hackney.functions.expressions import month_int_key
+from hackney.operators.filters import picked_up_between
 from hackney.schemas import DIM_PAYMENT_TYPE, DIM_SERVICE_TYPE, FACT_TRIPS
 from hackney.sources.tables import read_table, replace_table, write_bucketed
 
@@ -46,19 +47,8 @@ def read_fact_by_pickup_month(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_fact_range(spark: SparkSession, path: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
-    """Fact rows with start <= pickup_at < end, reading only spanned months.
-
-    The month bounds become a partition filter; the timestamp range is then
-    applied to the rows of those months.
-    """
-    last = end - dt.timedelta(microseconds=1)
-    lo, hi = start.year * 100 + start.month, last.year * 100 + last.month
-    ts = F.col("pickup_at")
-    return read_fact_by_pickup_month(spark, path).where(
-        F.col("pickup_month").between(lo, hi)
-        & (ts >= F.lit(start.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz"))
-        & (ts < F.lit(end.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz"))
-    )
+    """Fact rows with start <= pickup_at < end, reading only spanned months."""
+    return picked_up_between(read_fact_by_pickup_month(spark, path), start, end)
 
 
 def store_zone_buckets(

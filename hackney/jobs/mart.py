@@ -21,12 +21,13 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, replace
+from functools import reduce
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hackney.jobs.ingest import load_trip_slices, load_zone_lookup, read_raw_trips
+from hackney.jobs.ingest import load_trip_slices, load_zone_lookup, prepare_trip_batch, read_raw_trips, store_trip_batch
 from hackney.operators.joins import MAX_BROADCAST_ROWS
 from hackney.plans import audit, demand, silver
 from hackney.plans.gold import Gold, dim_zone, dims_from_members, fact_trips, trip_members
@@ -45,6 +46,8 @@ def _clustered(fact: DataFrame) -> DataFrame:
     narrow pickup_at range, so time-range reads skip most of them.
     """
     return fact.sortWithinPartitions(*FACT_PARTITIONS, "pickup_at")
+
+
 VIEW_SQL = Path(__file__).with_name("silver_views.sql")
 
 
@@ -70,6 +73,14 @@ class Warehouse:
     def load_log(self) -> str:
         return f"{self.root}/quality/load_log"
 
+    @property
+    def open_loads(self) -> str:
+        return f"{self.root}/quality/open_loads"
+
+    @property
+    def behind(self) -> str:
+        return f"{self.root}/gold/behind"
+
     @property
     def gold_state(self) -> str:
         return f"{self.root}/gold/state"
@@ -197,14 +208,14 @@ def refresh_gold_after_reload(
     slices' fact partitions are rewritten; if a key moved (a new service
     sorted before an old one), the zone lookup changed since, or a slice lost
     all its trips, the whole fact is rewritten so it stays consistent.  So it
-    is after a run that was stopped part-way.
+    is after a run that was stopped part-way, and when no slice is given.
     """
     raw = read_raw_trips(spark, wh.raw_trips)
     zones = silver.silver_zones(read_raw_zones(spark, wh))
-    wanted = None
-    for month, service in slices:
-        cond = (F.col("source_month") == month) & (F.col("service_type") == service)
-        wanted = cond if wanted is None else wanted | cond
+    if not slices:
+        return build_gold_mart(spark, silver.silver_trips(raw), zones, wh)
+    pairs = [(F.col("source_month") == month) & (F.col("service_type") == service) for month, service in slices]
+    wanted = reduce(Column.__or__, pairs)
     slice_trips = silver.silver_trips(raw.where(wanted))
     slice_members = trip_members(slice_trips)
     present = {(r[0], r[1]) for r in slice_members.select(*SLICE_COLUMNS).distinct().collect()}
@@ -229,6 +240,40 @@ def refresh_gold_after_reload(
     return gold, assert_gold(spark, gold, wh)
 
 
+BEHIND = "source_month string, service_type string"
+
+
+def mark_behind(spark: SparkSession, wh: Warehouse, slices: list[tuple[str, str]]) -> None:
+    """Note raw slices (source_month, service) that are about to change.
+
+    Gold is behind on them until ``catch_up_gold`` has taken them in.
+    """
+    spark.createDataFrame(slices, BEHIND).coalesce(1).write.mode("append").parquet(wh.behind)
+
+
+def catch_up_gold(spark: SparkSession, wh: Warehouse) -> Gold:
+    """Take every slice into gold that changed in the raw table since gold last did.
+
+    As the list of slices is written before the raw table changes and emptied
+    after gold has them, a run stopped anywhere is made good by the next one.
+    One job at a time may change a warehouse.
+    """
+    listed = spark.read.schema(BEHIND).parquet(wh.behind).distinct().collect() if table_exists(spark, wh.behind) else []
+    if not listed and _is_whole(spark, wh):
+        return read_gold(spark, wh)
+    gold, _ = refresh_gold_after_reload(spark, wh, [tuple(r) for r in listed])
+    replace_table(spark.createDataFrame([], BEHIND).coalesce(1), wh.behind)
+    return gold
+
+
+def replace_slices(spark: SparkSession, feeds: dict[str, DataFrame], wh: Warehouse, load_ts: dt.datetime | None = None) -> Gold:
+    """Load feed batches over their slices of the raw table and take them into gold."""
+    batch = prepare_trip_batch(feeds, load_ts or utc_now())
+    mark_behind(spark, wh, [tuple(r) for r in batch.select(*SLICE_COLUMNS).distinct().collect()])
+    store_trip_batch(spark, batch, wh.raw_trips)
+    return catch_up_gold(spark, wh)
+
+
 def _zones_changed(spark: SparkSession, wh: Warehouse, zones: DataFrame) -> bool:
     """Whether the stored zone dimension differs from the lookup as it is now."""
     new, old = dim_zone(zones), read_table(spark, wh.gold("dim_zone"), GOLD_SCHEMAS["dim_zone"])
@@ -240,6 +285,17 @@ LOAD_LOG = (
     "load_no bigint, service_type string, source_month string, raw_rows bigint, "
     "replaced_rows bigint, slice_fact_rows bigint, fact_rows bigint"
 )
+#: A load whose slice gold may not have taken in yet.
+OPEN_LOADS = (
+    "load_no bigint, service_type string, source_month string, raw_rows bigint, replaced_rows bigint, load_ts timestamp"
+)
+
+
+def read_load_log(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """One row per finished load; none before the first."""
+    if not table_exists(spark, wh.load_log):
+        return spark.createDataFrame([], LOAD_LOG)
+    return spark.read.schema(LOAD_LOG).parquet(wh.load_log).orderBy("load_no")
 
 
 def load_month(
@@ -256,22 +312,48 @@ def load_month(
     ``feed`` holds the month's rows.  An unknown service or an empty feed
     raises before anything is written.  Only the feed's own slice of the raw
     table is replaced.  Returns the whole load log, one row per load.
+
+    A load is noted as open before it changes the raw table and closed after
+    gold and the log have it.  So a load that was stopped anywhere is made good
+    by the next one, whichever month that brings.
     """
-    service = service_type.strip().lower()
-    source_month = f"{year}-{int(month):02d}"
-    in_slice = (F.col("source_month") == source_month) & (F.col("service_type") == service)
-    batch = feed.withColumn("feed_month", F.lit(source_month))
-    before = read_raw_trips(spark, wh.raw_trips).where(in_slice).count() if table_exists(spark, wh.raw_trips) else 0
-    raw = load_trip_slices(spark, {service: batch}, wh.raw_trips, load_ts or utc_now())
-    gold, _ = refresh_gold_after_reload(spark, wh, [(source_month, service)])
-    services = gold.dim_service_type.where(F.col("service_type") == service)
-    fact = gold.fact_trips
-    in_fact = fact.where(F.col("source_month") == source_month).join(F.broadcast(services), "service_type_key")
-    log = spark.read.schema(LOAD_LOG).parquet(wh.load_log) if table_exists(spark, wh.load_log) else None
-    number = 1 + ((log.agg(F.max("load_no")).first()[0] or 0) if log is not None else 0)
-    row = (number, service, source_month, raw.where(in_slice).count(), before, in_fact.count(), fact.count())
-    spark.createDataFrame([row], LOAD_LOG).coalesce(1).write.mode("append").parquet(wh.load_log)
-    return spark.read.schema(LOAD_LOG).parquet(wh.load_log).orderBy("load_no")
+    finish_loads(spark, wh)
+    service, source_month = service_type.strip().lower(), f"{int(year)}-{int(month):02d}"
+    load_ts = load_ts or utc_now()
+    batch = prepare_trip_batch({service: feed.withColumn("feed_month", F.lit(source_month))}, load_ts)
+    replaced = _slice(read_raw_trips(spark, wh.raw_trips), source_month, service).count() if table_exists(spark, wh.raw_trips) else 0
+    number = 1 + (read_load_log(spark, wh).agg(F.max("load_no")).first()[0] or 0)
+    opened = [(number, service, source_month, batch.count(), replaced, load_ts)]
+    replace_table(spark.createDataFrame(opened, OPEN_LOADS).coalesce(1), wh.open_loads)
+    mark_behind(spark, wh, [(source_month, service)])
+    store_trip_batch(spark, batch, wh.raw_trips)
+    finish_loads(spark, wh)
+    return read_load_log(spark, wh)
+
+
+def finish_loads(spark: SparkSession, wh: Warehouse) -> None:
+    """Bring gold up to date, log the open load and close it.
+
+    A load that was stopped before its rows were all in the raw table gets no
+    log row, as it has to be repeated; gold then follows the raw table as it is.
+    """
+    if not table_exists(spark, wh.open_loads) or not table_exists(spark, wh.raw_trips):
+        return
+    for load in spark.read.schema(OPEN_LOADS).parquet(wh.open_loads).collect():
+        month, service = load["source_month"], load["service_type"]
+        stored = _slice(read_raw_trips(spark, wh.raw_trips), month, service)
+        gold = catch_up_gold(spark, wh)
+        arrived = stored.where(F.col("ingest_ts") == F.lit(load["load_ts"])).count() == load["raw_rows"]
+        if arrived and read_load_log(spark, wh).where(F.col("load_no") == load["load_no"]).isEmpty():
+            services = F.broadcast(gold.dim_service_type.where(F.col("service_type") == service))
+            in_fact = gold.fact_trips.where(F.col("source_month") == month).join(services, "service_type_key")
+            row = (load["load_no"], service, month, load["raw_rows"], load["replaced_rows"], in_fact.count(), gold.fact_trips.count())
+            spark.createDataFrame([row], LOAD_LOG).coalesce(1).write.mode("append").parquet(wh.load_log)
+    replace_table(spark.createDataFrame([], OPEN_LOADS).coalesce(1), wh.open_loads)
+
+
+def _slice(trips: DataFrame, source_month: str, service_type: str) -> DataFrame:
+    return trips.where((F.col("source_month") == source_month) & (F.col("service_type") == service_type))
 
 
 def load_delivery(

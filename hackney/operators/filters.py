@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import datetime as dt
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hackney.functions.expressions import col
@@ -59,3 +60,22 @@ def rejection_reasons(
     }
     flags = [F.when(broken[name], F.lit(name)) for name in REJECTION_RULES]
     return F.array_compact(F.array(*flags))
+
+
+def picked_up_between(trips: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Trips with start <= pickup_at < end.
+
+    On a table that is partitioned by ``pickup_month`` (yyyymm), the months
+    follow from the range, so no other month is read.
+    """
+    bounds = (F.to_timestamp_ntz(F.lit(f"{t:%Y-%m-%d %H:%M:%S.%f}")) for t in (start, end))
+    inside = (F.col("pickup_at") >= next(bounds)) & (F.col("pickup_at") < next(bounds))
+    if "pickup_month" in trips.columns:
+        last = end - dt.timedelta(microseconds=1)
+        inside &= F.col("pickup_month").between(start.year * 100 + start.month, last.year * 100 + last.month)
+    return trips.where(inside)
+
+
+def picked_up_in(trips: DataFrame, year: int) -> DataFrame:
+    """Trips of one calendar year of pickups."""
+    return picked_up_between(trips, dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1))

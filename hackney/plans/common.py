@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hackney.functions.expressions import in_calendar_year
+from hackney.operators.filters import picked_up_in
 from hackney.operators.joins import bounded_broadcast, broadcast_if_small
 
 
@@ -43,7 +43,7 @@ def fact_in_year(fact: DataFrame, dim_date: DataFrame, year: int) -> DataFrame:
     range on pickup_at is added so the filter reaches the fact's scan, where
     it skips the row groups of a stored fact ordered by pickup time.
     """
-    return fact.where(in_calendar_year("pickup_at", year)).join(
+    return picked_up_in(fact, year).join(
         year_days(dim_date, year), "pickup_date_key"
     )
 

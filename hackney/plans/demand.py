@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hackney.functions.expressions import in_calendar_year, weekday_name, weekday_number
+from hackney.functions.expressions import weekday_name, weekday_number
 from hackney.functions.measures import exact_sum_2dp, mean_2dp, trip_count
 from hackney.operators.ranking import rank_all, top_k, top_n_per_group
+from hackney.operators.filters import picked_up_in
 from hackney.plans.common import (
     fact_in_year,
     fact_with_days,
@@ -102,7 +103,7 @@ def top_boroughs_by_month(
 
 
 def _weekday_hour_counts(fact: DataFrame, year: int, extra: list[str] | None = None) -> DataFrame:
-    trips = fact.where(in_calendar_year("pickup_at", year))
+    trips = picked_up_in(fact, year)
     return trips.groupBy(
         *(extra or []),
         weekday_number("pickup_at").alias("day_of_week_num"),
@@ -125,7 +126,7 @@ def peak_hours_by_weekday(fact: DataFrame, year: int = 2021, n: int = 5) -> Data
 def weekday_ranking(fact: DataFrame, year: int = 2021) -> DataFrame:
     """Weekdays ranked by pickups; ties share a rank and leave a gap."""
     counts = (
-        fact.where(in_calendar_year("pickup_at", year))
+        picked_up_in(fact, year)
         .groupBy(
             weekday_number("pickup_at").alias("day_of_week_num"),
             weekday_name("pickup_at").alias("day_name"),

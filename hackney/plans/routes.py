@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hackney.functions.expressions import in_calendar_year
+from hackney.operators.filters import picked_up_in
 from hackney.functions.measures import exact_sum_2dp, trip_count
 from hackney.operators.ranking import top_k
 from hackney.plans.common import fact_with_days, nulls_last, with_both_boroughs
@@ -14,7 +14,7 @@ from hackney.plans.common import fact_with_days, nulls_last, with_both_boroughs
 def top_borough_routes(fact: DataFrame, dim_zone: DataFrame, year: int = 2021, k: int = 10) -> DataFrame:
     """The k busiest directed borough pairs, same-borough pairs included."""
     counts = (
-        with_both_boroughs(fact.where(in_calendar_year("pickup_at", year)), dim_zone)
+        with_both_boroughs(picked_up_in(fact, year), dim_zone)
         .groupBy("pickup_borough", "dropoff_borough")
         .agg(trip_count().alias("total_trips"))
     )

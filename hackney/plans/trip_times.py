@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hackney.functions.expressions import in_calendar_year, round_2dp, time_band
+from hackney.functions.expressions import round_2dp, time_band
 from hackney.functions.measures import exact_mean_2dp, mean_2dp, trip_count
 from hackney.operators.aggregates import approx_percentiles, exact_percentiles
 from hackney.operators.ranking import top_k
+from hackney.operators.filters import picked_up_in
 from hackney.plans.common import fact_in_year, nulls_last, with_pickup_zone
 
 
@@ -34,7 +35,7 @@ def distance_by_month(fact: DataFrame, dim_date: DataFrame, year: int = 2021) ->
 
 def speed_by_borough_band(fact: DataFrame, dim_zone: DataFrame, year: int = 2021) -> DataFrame:
     """Mean miles per hour per pickup borough and time-of-day band."""
-    trips = fact.where(in_calendar_year("pickup_at", year) & (F.col("trip_duration_min") > 0))
+    trips = picked_up_in(fact, year).where(F.col("trip_duration_min") > 0)
     mph = F.col("trip_distance").cast("double") / (F.col("trip_duration_min") / F.lit(60.0))
     return (
         with_pickup_zone(trips, dim_zone)
@@ -45,7 +46,7 @@ def speed_by_borough_band(fact: DataFrame, dim_zone: DataFrame, year: int = 2021
 
 
 def _timed_trips_in_year(fact: DataFrame, dim_zone: DataFrame, year: int) -> DataFrame:
-    trips = fact.where(in_calendar_year("pickup_at", year) & F.col("trip_duration_min").isNotNull())
+    trips = picked_up_in(fact, year).where(F.col("trip_duration_min").isNotNull())
     return with_pickup_zone(trips, dim_zone)
 
 
@@ -103,7 +104,7 @@ def zone_pair_duration_percentiles(trips: DataFrame, year: int = 2021) -> DataFr
     over all tasks.
     """
     pair = ["pu_location_id", "do_location_id"]
-    timed = trips.where(in_calendar_year("pickup_at", year) & F.col("trip_duration_min").isNotNull())
+    timed = picked_up_in(trips, year).where(F.col("trip_duration_min").isNotNull())
     p = F.percentile(F.col("trip_duration_min"), [0.5, 0.9], F.col("__n"))
     return (
         timed.groupBy(*pair, "trip_duration_min")

@@ -18,7 +18,8 @@ import datetime as dt
 import hashlib
 import threading
 import uuid
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,14 +30,14 @@ from hackney.jobs import mart as mart_jobs
 from hackney.jobs import passengers as passenger_jobs
 from hackney.jobs.catalog import publish_catalog
 from hackney.jobs.ingest import load_trip_slices, load_zone_lookup
-from hackney.jobs.layout import store_dims_by_value, store_fact_by_pickup_month, store_zone_buckets
+from hackney.jobs.layout import read_fact_by_pickup_month, store_dims_by_value, store_fact_by_pickup_month, store_zone_buckets
 from hackney.mart import Mart
 from hackney.operators.conform import conform_feed
 from hackney.plans import audit, demand, fleet, models, money, network, pooling, reissue, routes, scorecards, silver, trip_times
 from hackney.session import fresh_dir, shared_dir
-from hackney.plans.gold import dim_zone
+from hackney.plans.gold import Gold, dim_zone
 from hackney.sources.feeds import FEED_TABLES, ZONE_TABLE, table_path
-from hackney.sources.tables import table_exists, touch
+from hackney.sources.tables import file_names, touch
 from hackney.streaming import feeds as streams
 
 # Load instants stamped by replays: the first delivery, then a re-delivery.
@@ -70,7 +71,9 @@ class StoredMart:
     silver_zones: DataFrame
     silver_trips_enriched: DataFrame
     rejected_trips: DataFrame
-    gold: object
+    gold: Gold
+    #: The same gold tables with the fact partitioned by pickup month, for reports on one year.
+    by_month: Gold
 
 
 _stored: dict[tuple, StoredMart] = {}
@@ -92,43 +95,56 @@ def _code_digest() -> str:
 CODE_DIGEST = _code_digest()
 
 
+def _published(spark: SparkSession, source_dir: str, purpose: str, build: Callable[[str], None]) -> str:
+    """The folder of tables that ``build`` made for a delivery, now or before.
+
+    A build is known by a digest of the delivery's file listing and of this
+    library's code.  It goes into a folder of its own, and only a complete one is
+    published, by an empty file with the folder's name.  So a stopped build is never
+    read, and applications that build at the same time don't meet.
+    """
+    identity = (source_dir, _fingerprint(spark, source_dir), FIRST_LOAD_TS.isoformat(), CODE_DIGEST)
+    index = f"{shared_dir(spark)}/{purpose}-{hashlib.sha1(repr(identity).encode()).hexdigest()[:16]}"
+    if names := file_names(spark, index):
+        return f"{shared_dir(spark)}/{min(names)}"
+    root = fresh_dir(spark, purpose)
+    build(root)
+    touch(spark, f"{index}/{root.rpartition('/')[2]}")
+    return root
+
+
 def stored(spark: SparkSession, source_dir: str) -> StoredMart:
     """The delivery's mart, built into the shared folder on first use.
 
-    The build (raw load, silver views, gold tables) runs once per delivery
-    content: the folder name is a digest of the delivery's file listing and
-    of this library's code, and a marker written after the last table tells
-    a complete build from an interrupted one, which is simply built again.
-    Reports then read the stored, partitioned tables instead of re-deriving
-    them from the feeds.
+    Reports read its stored, partitioned tables instead of deriving them from
+    the feeds on every call.
     """
-    fingerprint = _fingerprint(spark, source_dir)
-    identity = (source_dir, fingerprint, FIRST_LOAD_TS.isoformat(), CODE_DIGEST)
-    digest = hashlib.sha1(repr(identity).encode()).hexdigest()[:16]
-    key = (spark.sparkContext.applicationId, digest)
+
+    def build(root: str) -> None:
+        wh = mart_jobs.Warehouse(root)
+        mart_jobs.load_delivery(spark, source_dir, wh, FIRST_LOAD_TS)
+        views = mart_jobs.publish_silver_views(spark, wh, prefix="mart_build_")
+        gold, _ = mart_jobs.build_gold_mart(spark, views["silver_trips"], views["silver_zones"], wh, assert_after=False)
+        store_fact_by_pickup_month(spark, gold.fact_trips, f"{root}/gold/fact_by_month")
+
     with _stored_lock:
+        wh = mart_jobs.Warehouse(_published(spark, source_dir, "mart", build))
+        key = (spark.sparkContext.applicationId, wh.root)
         found = _stored.get(key)
-        if found is not None:
-            return found
-        wh = mart_jobs.Warehouse(f"{shared_dir(spark)}/mart-{digest}")
-        marker = f"{wh.root}/_COMPLETE"
-        if not table_exists(spark, marker):
-            mart_jobs.load_delivery(spark, source_dir, wh, FIRST_LOAD_TS)
-            views = mart_jobs.publish_silver_views(spark, wh, prefix=f"mart_{digest}_")
-            mart_jobs.build_gold_mart(spark, views["silver_trips"], views["silver_zones"], wh, assert_after=False)
-            touch(spark, marker)
-        views = mart_jobs.publish_silver_views(spark, wh, prefix=f"mart_{digest}_")
-        raw = ingest_jobs.read_raw_trips(spark, wh.raw_trips)
-        found = StoredMart(
-            warehouse=wh,
-            raw_trips=raw,
-            silver_trips=views["silver_trips"],
-            silver_zones=views["silver_zones"],
-            silver_trips_enriched=views["silver_trips_enriched"],
-            rejected_trips=silver.rejected_trips(raw),
-            gold=mart_jobs.read_gold(spark, wh),
-        )
-        _stored[key] = found
+        if found is None:
+            views = mart_jobs.publish_silver_views(spark, wh, prefix=wh.root.rpartition("/")[2].replace("-", "_") + "_")
+            raw = ingest_jobs.read_raw_trips(spark, wh.raw_trips)
+            gold = mart_jobs.read_gold(spark, wh)
+            found = _stored[key] = StoredMart(
+                warehouse=wh,
+                raw_trips=raw,
+                silver_trips=views["silver_trips"],
+                silver_zones=views["silver_zones"],
+                silver_trips_enriched=views["silver_trips_enriched"],
+                rejected_trips=silver.rejected_trips(raw),
+                gold=gold,
+                by_month=replace(gold, fact_trips=read_fact_by_pickup_month(spark, f"{wh.root}/gold/fact_by_month")),
+            )
         return found
 
 
@@ -193,7 +209,7 @@ def build_fact_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def trips_by_month(spark: SparkSession, source_dir: str, year: int = 2021) -> DataFrame:
-    g = stored(spark, source_dir).gold
+    g = stored(spark, source_dir).by_month
     return demand.trips_by_month(g.fact_trips, g.dim_date, year)
 
 
@@ -203,37 +219,37 @@ def trips_by_year_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def trips_by_service_month(spark: SparkSession, source_dir: str, year: int = 2021) -> DataFrame:
-    g = stored(spark, source_dir).gold
+    g = stored(spark, source_dir).by_month
     return demand.trips_by_service_month(g.fact_trips, g.dim_date, g.dim_service_type, year)
 
 
 def top_pickup_zones(spark: SparkSession, source_dir: str, year: int = 2021, k: int = 10) -> DataFrame:
-    g = stored(spark, source_dir).gold
+    g = stored(spark, source_dir).by_month
     return demand.top_pickup_zones(g.fact_trips, g.dim_date, g.dim_zone, year, k)
 
 
 def top_dropoff_zones(spark: SparkSession, source_dir: str, year: int = 2021, k: int = 10) -> DataFrame:
-    g = stored(spark, source_dir).gold
+    g = stored(spark, source_dir).by_month
     return demand.top_dropoff_zones(g.fact_trips, g.dim_date, g.dim_zone, year, k)
 
 
 def top_boroughs_by_month(spark: SparkSession, source_dir: str, year: int = 2021, n: int = 5) -> DataFrame:
-    g = stored(spark, source_dir).gold
+    g = stored(spark, source_dir).by_month
     return demand.top_boroughs_by_month(g.fact_trips, g.dim_date, g.dim_zone, year, n)
 
 
 def peak_hours_by_weekday(spark: SparkSession, source_dir: str, year: int = 2021, n: int = 5) -> DataFrame:
-    g = stored(spark, source_dir).gold
+    g = stored(spark, source_dir).by_month
     return demand.peak_hours_by_weekday(g.fact_trips, year, n)
 
 
 def weekday_ranking(spark: SparkSession, source_dir: str, year: int = 2021) -> DataFrame:
-    g = stored(spark, source_dir).gold
+    g = stored(spark, source_dir).by_month
     return demand.weekday_ranking(g.fact_trips, year)
 
 
 def hourly_profile_by_service(spark: SparkSession, source_dir: str, year: int = 2021) -> DataFrame:
-    g = stored(spark, source_dir).gold
+    g = stored(spark, source_dir).by_month
     return demand.hourly_profile_by_service(g.fact_trips, g.dim_service_type, year)
 
 
@@ -245,34 +261,34 @@ def zone_daily_demand(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def revenue_by_month(spark: SparkSession, source_dir: str, year: int = 2021) -> DataFrame:
-    g = stored(spark, source_dir).gold
+    g = stored(spark, source_dir).by_month
     return money.revenue_by_month(g.fact_trips, g.dim_date, year)
 
 
 def revenue_by_service_month(spark: SparkSession, source_dir: str, year: int = 2021) -> DataFrame:
-    g = stored(spark, source_dir).gold
+    g = stored(spark, source_dir).by_month
     return money.revenue_by_service_month(g.fact_trips, g.dim_date, g.dim_service_type, year)
 
 
 def tip_pct_by_month(spark: SparkSession, source_dir: str, year: int = 2021) -> DataFrame:
-    g = stored(spark, source_dir).gold
+    g = stored(spark, source_dir).by_month
     return money.tip_pct_by_month(g.fact_trips, g.dim_date, year)
 
 
 def tip_pct_by_borough_month(spark: SparkSession, source_dir: str, year: int = 2021) -> DataFrame:
-    g = stored(spark, source_dir).gold
+    g = stored(spark, source_dir).by_month
     return money.tip_pct_by_borough_month(g.fact_trips, g.dim_date, g.dim_zone, year)
 
 
 def top_zones_by_revenue(spark: SparkSession, source_dir: str, year: int = 2021, k: int = 10) -> DataFrame:
-    g = stored(spark, source_dir).gold
+    g = stored(spark, source_dir).by_month
     return money.top_zones_by_revenue(g.fact_trips, g.dim_date, g.dim_zone, year, k)
 
 
 def top_zones_by_tip_pct(
     spark: SparkSession, source_dir: str, year: int = 2021, k: int = 10, min_trips: int = 1000
 ) -> DataFrame:
-    g = stored(spark, source_dir).gold
+    g = stored(spark, source_dir).by_month
     return money.top_zones_by_tip_pct(g.fact_trips, g.dim_date, g.dim_zone, year, k, min_trips)
 
 
@@ -282,12 +298,12 @@ def cash_vs_card(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def payment_mix_by_month(spark: SparkSession, source_dir: str, year: int = 2021) -> DataFrame:
-    g = stored(spark, source_dir).gold
+    g = stored(spark, source_dir).by_month
     return money.payment_mix_by_month(g.fact_trips, g.dim_date, g.dim_payment_type, year)
 
 
 def vendor_month_summary(spark: SparkSession, source_dir: str, year: int = 2021) -> DataFrame:
-    g = stored(spark, source_dir).gold
+    g = stored(spark, source_dir).by_month
     return money.vendor_month_summary(g.fact_trips, g.dim_date, g.dim_vendor, year)
 
 
@@ -295,32 +311,32 @@ def vendor_month_summary(spark: SparkSession, source_dir: str, year: int = 2021)
 
 
 def duration_by_month(spark: SparkSession, source_dir: str, year: int = 2021) -> DataFrame:
-    g = stored(spark, source_dir).gold
+    g = stored(spark, source_dir).by_month
     return trip_times.duration_by_month(g.fact_trips, g.dim_date, year)
 
 
 def distance_by_month(spark: SparkSession, source_dir: str, year: int = 2021) -> DataFrame:
-    g = stored(spark, source_dir).gold
+    g = stored(spark, source_dir).by_month
     return trip_times.distance_by_month(g.fact_trips, g.dim_date, year)
 
 
 def speed_by_borough_band(spark: SparkSession, source_dir: str, year: int = 2021) -> DataFrame:
-    g = stored(spark, source_dir).gold
+    g = stored(spark, source_dir).by_month
     return trip_times.speed_by_borough_band(g.fact_trips, g.dim_zone, year)
 
 
 def duration_percentiles_by_borough(spark: SparkSession, source_dir: str, year: int = 2021) -> DataFrame:
-    g = stored(spark, source_dir).gold
+    g = stored(spark, source_dir).by_month
     return trip_times.duration_percentiles_by_borough(g.fact_trips, g.dim_zone, year)
 
 
 def approx_duration_percentiles_by_borough(spark: SparkSession, source_dir: str, year: int = 2021) -> DataFrame:
-    g = stored(spark, source_dir).gold
+    g = stored(spark, source_dir).by_month
     return trip_times.approx_duration_percentiles_by_borough(g.fact_trips, g.dim_zone, year)
 
 
 def top_zones_by_p90_duration(spark: SparkSession, source_dir: str, year: int = 2021, k: int = 10) -> DataFrame:
-    g = stored(spark, source_dir).gold
+    g = stored(spark, source_dir).by_month
     return trip_times.top_zones_by_p90_duration(g.fact_trips, g.dim_zone, year, k)
 
 
@@ -333,7 +349,7 @@ def zone_pair_duration_percentiles(spark: SparkSession, source_dir: str, year: i
 
 
 def top_borough_routes(spark: SparkSession, source_dir: str, year: int = 2021, k: int = 10) -> DataFrame:
-    g = stored(spark, source_dir).gold
+    g = stored(spark, source_dir).by_month
     return routes.top_borough_routes(g.fact_trips, g.dim_zone, year, k)
 
 
@@ -444,22 +460,19 @@ def deduplicate_trip_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return unique
 
 
-def _reloaded(spark: SparkSession, source_dir: str, purpose: str):
-    wh = _warehouse(spark, purpose)
-    load_trip_slices(spark, _feeds(spark, source_dir), wh.raw_trips, FIRST_LOAD_TS)
-    reissue = spark.read.parquet(table_path(source_dir, "green_trips_reissue"))
-    raw = load_trip_slices(spark, {"green": reissue}, wh.raw_trips, RELOAD_TS)
-    return wh, raw, reissue
+def reload_trip_slice(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw table after all feeds and then the reissued one were loaded; stored once per delivery."""
 
+    def build(root: str) -> None:
+        load_trip_slices(spark, _feeds(spark, source_dir), f"{root}/raw", FIRST_LOAD_TS)
+        reissue = spark.read.parquet(table_path(source_dir, "green_trips_reissue"))
+        load_trip_slices(spark, {"green": reissue}, f"{root}/raw", RELOAD_TS)
 
-def reload_trip_slice(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, raw, _ = _reloaded(spark, source_dir, "reload")
-    return raw
+    return ingest_jobs.read_raw_trips(spark, f"{_published(spark, source_dir, 'reloaded', build)}/raw")
 
 
 def load_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, raw, _ = _reloaded(spark, source_dir, "coverage")
-    return audit.load_coverage(raw)
+    return audit.load_coverage(reload_trip_slice(spark, source_dir))
 
 
 def ingest_zone_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -509,8 +522,8 @@ def quarantine_rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def layout_fact_by_pickup_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    fact = stored(spark, source_dir).gold.fact_trips
-    return store_fact_by_pickup_month(spark, fact, fresh_dir(spark, "fact_by_month"))
+    """The fact as the reports on one year read it: each pickup month in a partition of its own."""
+    return stored(spark, source_dir).by_month.fact_trips
 
 
 def layout_zone_buckets(spark: SparkSession, source_dir: str, buckets: int = 8) -> DataFrame:
@@ -550,6 +563,20 @@ def stream_trip_feeds_to_bronze(spark: SparkSession, source_dir: str) -> DataFra
     return streams.read_streamed_raw(spark, f"{root}/raw")
 
 
+def live_gold_mart(spark: SparkSession, source_dir: str, last_month: str = "2021-02") -> DataFrame:
+    """The fact after a stream up to ``last_month``, a corrected delivery and a stream of the rest."""
+    wh = _warehouse(spark, "live")
+    load_zone_lookup(spark, spark.read.parquet(table_path(source_dir, ZONE_TABLE)), wh.raw_zones)
+    feeds, checkpoints = _feed_paths(source_dir), f"{wh.root}/checkpoints"
+    streams.stream_feeds_into_mart(spark, feeds, wh, f"{checkpoints}/first", last_month=last_month).awaitTermination()
+    reissue = spark.read.parquet(table_path(source_dir, "green_trips_reissue"))
+    mart_jobs.replace_slices(spark, {"green": reissue}, wh, RELOAD_TS)
+    # Months compare as text, so this begins right after the last one.
+    rest = streams.stream_feeds_into_mart(spark, feeds, wh, f"{checkpoints}/rest", first_month=f"{last_month}+")
+    rest.awaitTermination()
+    return mart_jobs.read_gold(spark, wh).fact_trips
+
+
 def stream_silver_with_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     root = fresh_dir(spark, "stream_silver")
     query = streams.stream_silver_with_quarantine(

@@ -29,6 +29,15 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder; none if there is no such folder."""
+    if not table_exists(spark, folder):
+        return []
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    listed = hpath.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(hpath)
+    return [status.getPath().getName() for status in listed]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (overwriting one that exists)."""
     jvm = spark._jvm

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hackney.jobs.mart import Warehouse, catch_up_gold, mark_behind
 from hackney.operators.conform import conform_feed
 from hackney.plans import silver
 from hackney.schemas import BRONZE_TRIPS, SLICE_COLUMNS
@@ -29,15 +30,19 @@ BATCH_COLUMN = "batch_id"
 
 
 def read_feed_streams(
-    spark: SparkSession, feed_paths: Mapping[str, str], max_files_per_trigger: int = 1
+    spark: SparkSession, feed_paths: Mapping[str, str], max_bytes: int = 4 << 30
 ) -> DataFrame:
-    """All feeds as one conformed stream; each feed's schema is read once."""
+    """All feeds as one conformed stream; each feed's schema is read once.
+
+    A micro-batch takes new files of about ``max_bytes`` per feed, so a backlog
+    of many small files needs few batches.
+    """
     streams = []
     for service, path in feed_paths.items():
         schema = spark.read.parquet(path).schema
         stream = (
             spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
+            .option("maxBytesPerTrigger", max_bytes)
             .parquet(stream_source_path(spark, path))
         )
         streams.append(conform_feed(stream, service, F.current_timestamp()))
@@ -56,7 +61,7 @@ def stream_feeds_to_raw(
     raw_path: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int = 1,
+    max_bytes: int = 4 << 30,
 ):
     """Append feed rows to the raw trip table, partitioned by slice.
 
@@ -64,19 +69,64 @@ def stream_feeds_to_raw(
     before, between and after streams.  Returns the started query; with
     ``available_now`` it stops once the feeds are drained.
     """
-    stream = read_feed_streams(spark, feed_paths, max_files_per_trigger)
+    stream = read_feed_streams(spark, feed_paths, max_bytes)
     create_table_if_missing(spark, raw_path, BRONZE_TRIPS, SLICE_COLUMNS)
-    writer = stream.writeStream.foreachBatch(lambda batch, _: append_once(batch, raw_path))
+    first = [True]
+
+    def write_batch(batch: DataFrame, _: int) -> None:
+        append_once(batch, raw_path, first[0])
+        first[0] = False
+
+    writer = stream.writeStream.foreachBatch(write_batch)
+    return _run(writer, checkpoint, available_now).start()
+
+
+def stream_feeds_into_mart(
+    spark: SparkSession,
+    feed_paths: Mapping[str, str],
+    wh: Warehouse,
+    checkpoint: str,
+    first_month: str = "0000-00",
+    last_month: str = "9999-99",
+    available_now: bool = True,
+    max_bytes: int = 4 << 30,
+):
+    """Append feed rows to the raw table of a warehouse and keep gold current.
+
+    Feed months from ``first_month`` to ``last_month`` (yyyy-mm) are taken.  After each micro-batch gold
+    takes in the slices that it touched, dimensions and moved service keys
+    included.  Slices can be reloaded between streams.  A stream that is stopped
+    anywhere goes on from its checkpoint and makes good what was left undone.
+    """
+    stream = read_feed_streams(spark, feed_paths, max_bytes).where(F.col("source_month").between(first_month, last_month))
+    create_table_if_missing(spark, wh.raw_trips, BRONZE_TRIPS, SLICE_COLUMNS)
+    first = [True]
+
+    def write_batch(batch: DataFrame, _: int) -> None:
+        slices = [tuple(r) for r in batch.select(*SLICE_COLUMNS).distinct().collect()]
+        if slices:
+            mark_behind(spark, wh, slices)
+            append_once(batch, wh.raw_trips, first[0])
+            catch_up_gold(spark, wh)
+        first[0] = False
+
+    writer = stream.writeStream.foreachBatch(write_batch)
     return _run(writer, checkpoint, available_now).start()
 
 
-def append_once(batch: DataFrame, raw_path: str) -> None:
+def append_once(batch: DataFrame, raw_path: str, replayed: bool = True) -> None:
     """Append a micro-batch to the raw table unless an earlier try did.
 
+    Only the first batch after a start can be ``replayed``; the others are
+    appended without a look at what is stored.
+
     A replayed batch has the ingest_ts of its first try.  Rows that carry it
     already are what a stopped try left, so their slices are written anew
     without them.
     """
+    if not replayed:
+        batch.write.mode("append").partitionBy(*SLICE_COLUMNS).parquet(raw_path)
+        return
     spark = batch.sparkSession
     shared_dir(spark)
     batch = batch.persist()
@@ -110,7 +160,7 @@ def stream_silver_with_quarantine(
     quarantine_path: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int = 1,
+    max_bytes: int = 4 << 30,
 ):
     """Clean each micro-batch into valid trips and quarantined rejects.
 
@@ -118,7 +168,7 @@ def stream_silver_with_quarantine(
     partition overwrite, so a batch replayed after a failure replaces its
     own earlier output.
     """
-    stream = read_feed_streams(spark, feed_paths, max_files_per_trigger)
+    stream = read_feed_streams(spark, feed_paths, max_bytes)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -158,7 +208,7 @@ def stream_hourly_zone_counts(
     out_path: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int = 1,
+    max_bytes: int = 4 << 30,
 ):
     """Maintain valid-trip counts per pickup hour and zone.
 
@@ -166,7 +216,7 @@ def stream_hourly_zone_counts(
     emits only the groups it changed (update mode), tagged with its batch
     id.  The current count of a group is its row from the latest batch.
     """
-    trips = silver.silver_trips(read_feed_streams(spark, feed_paths, max_files_per_trigger))
+    trips = silver.silver_trips(read_feed_streams(spark, feed_paths, max_bytes))
     counts = trips.groupBy(F.window("pickup_at", "1 hour").alias("w"), "pu_location_id").agg(
         F.count(F.lit(1)).alias("trips")
     )

@@ -165,3 +165,10 @@ def test_refresh_restarted_after_a_stop_ends_like_an_uninterrupted_run(spark, sc
     assert sorted(map(tuple, read_raw_trips(spark, straight.raw_trips).collect()), key=str) == sorted(
         map(tuple, read_raw_trips(spark, stopped.raw_trips).collect()), key=str
     )
+
+
+def test_reports_on_a_year_read_only_its_months(spark, sf001):
+    report = runs.duration_by_month(spark, sf001)
+    plan = spark._jvm.PythonSQLUtils.explainString(report._jdf.queryExecution(), "formatted")
+    filters = next(line for line in plan.splitlines() if "PartitionFilters" in line)
+    assert "pickup_month" in filters and "202101" in filters and "202112" in filters

@@ -3,7 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 
+from hackney.__main__ import main
 from hackney.jobs import mart as mart_jobs
 from hackney.jobs.ingest import load_trip_slices, load_zone_lookup, read_raw_trips
 from hackney.operators.checks import BatchError
@@ -167,3 +170,90 @@ def test_cabs_under_way(spark):
         ("g", at(23)): (1, 1),
         ("g", at(0, day=4)): (1, 1),
     }
+
+
+@pytest.mark.parametrize("stop_after", [1, 2, 3, 6, 9])
+def test_a_stopped_load_is_made_good_by_the_next_month(spark, scratch, monkeypatch, stop_after):
+    wh = mart_jobs.Warehouse(f"{scratch}/wh")
+    load_zones(spark, wh, [1, 2])
+    mart_jobs.load_month(spark, feed(spark, [trip(), trip()]), wh, "yellow", 2021, 1, T1)
+    done = []
+
+    def stopping(write):
+        def run(*args, **kwargs):
+            if len(done) == stop_after:
+                raise InterruptedError
+            done.append(write(*args, **kwargs))
+            return done[-1]
+
+        return run
+
+    february = feed(spark, [trip(feed_month="2021-02")] * 3)
+    with monkeypatch.context() as patch:
+        for name in (*WRITES, "mark_behind", "store_trip_batch"):
+            patch.setattr(mart_jobs, name, stopping(getattr(mart_jobs, name)))
+        try:
+            mart_jobs.load_month(spark, february, wh, "green", 2021, 2, T1)
+            stopped = False
+        except InterruptedError:
+            stopped = True
+    # Without its rows in the raw table, the load has to be repeated; else the next month completes it.
+    loaded = mart_jobs.read_raw_trips(spark, wh.raw_trips).where("source_month = '2021-02'").count() > 0
+    log = mart_jobs.load_month(spark, feed(spark, [trip(feed_month="2021-03")]), wh, "yellow", 2021, 3, T2)
+    gold = mart_jobs.read_gold(spark, wh)
+    assert {name: rows(df) for name, df in gold.tables().items()} == rebuilt(spark, wh, f"{scratch}/other")
+    expected = [(1, "yellow", "2021-01", 2, 0, 2, 2)]
+    if loaded:
+        expected.append((2, "green", "2021-02", 3, 0, 3, 5))
+    expected.append((len(expected) + 1, "yellow", "2021-03", 1, 0, 1, 6 if loaded else 3))
+    assert [tuple(r) for r in log.collect()] == expected
+    assert stopped or loaded
+
+
+def test_the_load_command(spark, scratch, monkeypatch):
+    monkeypatch.setattr(SparkSession.Builder, "getOrCreate", lambda _: spark)
+    feed(spark, [trip(), trip()]).drop("feed_month").write.parquet(f"{scratch}/green_tripdata_2021-02.parquet")
+    spark.createDataFrame([(1, "B", "Z", "S"), (2, "B", "Y", "S")], ZONES).write.parquet(f"{scratch}/zones")
+    options = ["load", "--feeds", scratch, "--warehouse", f"{scratch}/wh", "--service", "Green", "--month", "2"]
+    with pytest.raises(SystemExit):
+        main(options)
+    assert main([*options, "--zones", f"{scratch}/zones"]) == main(options) == 0
+    log = mart_jobs.read_load_log(spark, mart_jobs.Warehouse(f"{scratch}/wh"))
+    assert [tuple(r) for r in log.collect()] == [(1, "green", "2021-02", 2, 0, 2, 2), (2, "green", "2021-02", 2, 2, 2, 2)]
+
+
+@pytest.mark.parametrize("stop_in", ["append_once", "catch_up_gold"])
+def test_a_live_mart_equals_a_rebuild_in_every_phase(spark, scratch, monkeypatch, stop_in):
+    wh, landing = mart_jobs.Warehouse(f"{scratch}/wh"), f"{scratch}/in"
+    load_zones(spark, wh, [1, 2])
+
+    def arrive(service, trips, phase):
+        """Stream new trips; the first try stops after the write named by ``stop_in``."""
+        feed(spark, trips).coalesce(1).write.mode("append").parquet(f"{landing}/{service}")
+        paths, checkpoint = {service: f"{landing}/{service}"}, f"{scratch}/checkpoint-{service}"
+        if stop_in:
+            write = getattr(streams, stop_in)
+
+            def stopped(*args):
+                write(*args)
+                raise InterruptedError
+
+            with monkeypatch.context() as patch:
+                patch.setattr(streams, stop_in, stopped)
+                with pytest.raises(StreamingQueryException):
+                    streams.stream_feeds_into_mart(spark, paths, wh, checkpoint).awaitTermination()
+        streams.stream_feeds_into_mart(spark, paths, wh, checkpoint).awaitTermination()
+        check(phase)
+
+    def check(phase):
+        gold = mart_jobs.read_gold(spark, wh)
+        assert {name: rows(df) for name, df in gold.tables().items()} == rebuilt(spark, wh, f"{scratch}/other{phase}")
+        return gold.fact_trips.count()
+
+    arrive("yellow", [trip(), trip(), trip(feed_month="2021-02")], 1)
+    # A service seen for the first time moves the key of the other one.
+    arrive("green", [trip(), trip(PULocationID=9)], 2)
+    mart_jobs.replace_slices(spark, {"green": feed(spark, [trip(), trip(), trip()])}, wh, T2)
+    assert check(3) == 6
+    arrive("yellow", [trip(), trip(feed_month="2021-03")], 4)
+    assert check(5) == 8
