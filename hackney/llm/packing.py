@@ -21,12 +21,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hackney.llm.pieces import AT_ONCE, PieceEncoder, word_encoder
-from hackney.llm.words import slices
+from hackney.llm.pieces import PieceEncoder, parts, word_encoder
 from hackney.session import fresh_dir
 
 #: Bits of the fractions in which credit is counted.
 _BITS = 24
+#: Starts of queues in parts of the input that are sent to every task; more are joined by key.
+_SENT = 500_000
 #: Pieces that are cut at once.
 _AT_ONCE = 1 << 16
 
@@ -134,6 +135,8 @@ def pack(
     number = F.when(F.col("number") == 0, first).when(F.col("number") == first, 0).otherwise(F.col("number"))
     rounds = Rounds(totals, length)
     starts = placed.select(F.col("queue").alias("name"), F.col("part").alias("in_part"), number.alias("number"), "first")
+    if starts.count() <= _SENT:
+        starts = F.broadcast(starts)
     return (
         encoded.join(starts, (F.col("part") == F.col("in_part")) & F.col("queue").eqNullSafe(F.col("name")))
         .select("id", "number", (F.col("first") + F.col("before")).alias("place"), "ids")
@@ -149,8 +152,8 @@ def _encode(batches: Iterator[pa.RecordBatch], encoder: PieceEncoder, end_id: in
     """The ids of each document, and the tokens before it in the part for the same queue."""
     part, sums = TaskContext.get().partitionId(), {}
     for batch in batches:
-        for piece in slices(batch.column("text").to_pylist(), AT_ONCE):
-            rows = batch.slice(piece.start, piece.stop - piece.start)
+        for first, number in parts(batch.column("text")):
+            rows = batch.slice(first, number)
             ids, counts = encoder.encode(rows.column("text"))
             ends = np.cumsum(counts)
             # The end token follows each document.

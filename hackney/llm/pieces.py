@@ -24,7 +24,7 @@ _KEPT = 500_000
 #: Marks that often follow a word and are a word of their own.
 _STOPS = (".", ",")
 #: Bytes of text encoded at once.
-AT_ONCE = 1 << 23
+AT_ONCE = 12 << 20
 
 
 def parts(texts: pa.Array) -> Iterator[tuple[int, int]]:

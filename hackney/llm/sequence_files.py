@@ -21,8 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hackney.llm.pieces import AT_ONCE, PieceEncoder, byte_encoder
-from hackney.llm.words import slices
+from hackney.llm.pieces import PieceEncoder, byte_encoder, parts
 
 #: Rows written to a file at once.
 _BATCH = 256
@@ -93,8 +92,8 @@ def _write_part(batches, encoder: PieceEncoder, end_id: int, length: int, folder
         ipc.new_file(docs_out, doc_schema) as index,
     ):
         for batch in batches:
-            for part in slices(batch.column("text").to_pylist(), AT_ONCE):
-                own = batch.slice(part.start, part.stop - part.start)
+            for first, number in parts(batch.column("text")):
+                own = batch.slice(first, number)
                 ids, sizes = encoder.encode(own.column("text"))
                 held += np.insert(ids, np.cumsum(sizes), end_id).astype(encoder.type).tobytes()
                 for start in range(0, len(held) - _BATCH * row_bytes + 1, _BATCH * row_bytes):
