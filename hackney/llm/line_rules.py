@@ -36,9 +36,10 @@ BOILERPLATE = (
     "skip to content",
     "powered by",
 )
+#: The repetition gives nothing back, as one that could would need a stack as deep as the menu is long.
 #: What a line holds of page furniture: menu entries with their separators, and phrases with the words around them.
 FURNITURE = (
-    r"[^|›»•·>]{0,40}[|›»•·>](?:[^|›»•·>]{0,40}[|›»•·>]){2,}[^|›»•·>]{0,40}"
+    r"[^|›»•·>]{0,40}[|›»•·>](?:[^|›»•·>]{0,40}[|›»•·>]){2,}+[^|›»•·>]{0,40}"
     rf"|.{{0,20}}(?i:{'|'.join(BOILERPLATE)}).{{0,20}}"
 )
 WINDOW = 5
@@ -71,7 +72,7 @@ def _repeated_words(hashes: Column, windows: Column) -> Column:
 def judge_lines(docs: DataFrame, min_kept_percent: int = 50, text_column: str = "text") -> DataFrame:
     """Add the measures, the verdict and the cleaned text of every document.
 
-    Keeps all columns and rows and adds a struct ``judged`` with: n_words,
+    Keeps all rows and all columns but one named ``judged``, and adds a struct of that name with: n_words,
     word_chars (characters in words), n_symbols, n_dup_lines (lines equal to
     an earlier one), n_repeat_words (words in a five-word window that occurs
     again), base_failed (fewer than MIN_WORDS words, or over
@@ -84,7 +85,7 @@ def judge_lines(docs: DataFrame, min_kept_percent: int = 50, text_column: str =
     removed.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    parts = docs.select(
+    parts = docs.drop("judged").select(
         F.struct("*").alias("row"),
         text.alias("t"),
         F.array_remove(F.split(text, GAP), "").alias("words"),

@@ -32,6 +32,8 @@ MISS = 1e-9
 GROUP = 16
 #: Shingles of the documents compared in one piece of a bucket.
 PIECE = 1 << 20
+#: Ids that are sent to every task; more are joined by key.
+SENT = 2_000_000
 
 
 def ngram_components(
@@ -49,10 +51,12 @@ def ngram_components(
     the class of documents with the same shingles, or NULL.
     """
     shared_dir(docs.sparkSession)
-    docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    # Digests of 16 bytes can stand for ids as well as numbers.
+    kind = "binary" if dict(docs.dtypes)[id_column] == "binary" else "long"
+    docs = docs.select(F.col(id_column).cast(kind).alias("id"), F.col(text_column).alias("text"))
     bands = ceil(log(MISS) / log(1 - (percent / 100) ** KEY_ROWS))
     sketches = docs.mapInArrow(
-        lambda batches: _sketch(batches, words, bands), "id long, n_shingles long, digest binary, keys array<long>"
+        lambda batches: _sketch(batches, words, bands), f"id {kind}, n_shingles long, digest binary, keys array<long>"
     ).checkpoint()
 
     # Texts with equal sets are one node, named by the smallest id.
@@ -92,12 +96,18 @@ def _links(keyed: DataFrame, docs: DataFrame, words: int, percent: int) -> DataF
         .withColumn("piece", F.pmod(F.xxhash64("node", F.lit(3)), "pieces").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
         .select("node", "key", F.least("piece", "other").alias("low"), F.greatest("piece", "other").alias("high"))
+        .checkpoint()
     )
+    # Only documents in buckets are compared; where they are few, the others are left out before texts are moved.
+    compared = placed.select(F.col("node").alias("id")).distinct()
+    if compared.count() <= SENT:
+        docs = docs.join(F.broadcast(compared), "id", "left_semi")
+    kind = docs.schema["id"].dataType.simpleString()
     return (
         placed.join(docs.withColumnRenamed("id", "node"), "node")
         .repartition("key", "low", "high")
         .sortWithinPartitions("key", "low", "high")
-        .mapInPandas(lambda frames: _link_buckets(frames, words, percent), "a long, b long")
+        .mapInPandas(lambda frames: _link_buckets(frames, words, percent), f"a {kind}, b {kind}")
         .distinct()
     )
 

@@ -93,9 +93,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The sampling probability of every document for the mix, and the draw."""
-    docs = _documents(spark, folder).withColumn("topic", mixing.text_form())
-    sums = mixing.tempered(mixing.token_sums(docs, MIX_COLUMNS))
-    return mixing.mix_sources(docs, sums, mixing.column_shares(sums)).drop("text")
+    return mixing.even_mix(_documents(spark, folder), MIX_COLUMNS).drop("text")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
