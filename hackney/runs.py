@@ -33,7 +33,7 @@ from hackney.jobs.ingest import load_trip_slices, load_zone_lookup
 from hackney.jobs.layout import read_fact_by_pickup_month, store_dims_by_value, store_fact_by_pickup_month, store_zone_buckets
 from hackney.mart import Mart
 from hackney.operators.conform import conform_feed
-from hackney.plans import audit, demand, fleet, models, money, network, pooling, reissue, routes, scorecards, silver, trip_times
+from hackney.plans import audit, connections, demand, fleet, models, money, network, pooling, reissue, routes, scorecards, silver, trip_times, waits
 from hackney.session import fresh_dir, shared_dir
 from hackney.plans.gold import Gold, dim_zone
 from hackney.sources.feeds import FEED_TABLES, ZONE_TABLE, table_path
@@ -436,6 +436,15 @@ def hourly_fleet_peak(spark: SparkSession, source_dir: str) -> DataFrame:
     return fleet.hourly_fleet_peak(stored(spark, source_dir).silver_trips)
 
 
+def cab_waits_between_fares(spark: SparkSession, source_dir: str, max_wait_min: float = 30) -> DataFrame:
+    return waits.cab_waits_between_fares(stored(spark, source_dir).silver_trips, max_wait_min)
+
+
+def fastest_zone_connections(spark: SparkSession, source_dir: str, min_trips: int = 5) -> DataFrame:
+    m = stored(spark, source_dir)
+    return connections.fastest_zone_connections(m.silver_trips, m.gold.dim_zone, min_trips)
+
+
 def fare_arithmetic_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit.fare_arithmetic(stored(spark, source_dir).silver_trips)
 
