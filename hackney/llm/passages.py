@@ -27,7 +27,9 @@ _CUT = np.uint16(31 << 11)
 #: Bytes that reach the bits of _CUT.
 _REACH = 16
 #: Bytes in common chunks from which two texts are compared, and how far.
-SEED, REACH = 32, 256
+SEED, REACH = 40, 128
+#: Seeds whose places are sent to every task, at 32 bytes a seed; more are joined by document.
+SENT = 2_000_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -122,8 +124,11 @@ def _extended(seeds: DataFrame, docs: DataFrame) -> DataFrame:
     place = F.when(F.col("front"), F.col("start")).otherwise(F.col("end"))
     sides = F.array(F.struct(F.col("id").alias("doc"), place.alias("at")), F.struct(F.col("other").alias("doc"), (place + F.col("shift")).alias("at")))
     asked = ends.select(*_MATCH, "start", "end", "front", F.explode(sides).alias("side")).select("*", "side.*").drop("side")
-    places = asked.groupBy(F.col("doc").alias("id")).agg(F.collect_set(F.struct("at", "front")).alias("places"))
-    around = docs.join(places, "id").select("id", "text", "places.at", "places.front").mapInArrow(_around, "doc long, at int, front boolean, bytes binary")
+    # A place is one number, twice its position and one more at a front.
+    places = asked.groupBy(F.col("doc").alias("id")).agg(F.collect_set(F.col("at").cast("long") * 2 + F.col("front").cast("int")).alias("places"))
+    if seeds.count() <= SENT:
+        places = F.broadcast(places)
+    around = docs.join(places, "id").select("id", "text", "places").mapInArrow(_around, "doc long, at int, front boolean, bytes binary")
     both = (
         asked.join(around, ["doc", "at", "front"])
         .groupBy(*_MATCH, "start", "end", "front")
@@ -137,9 +142,9 @@ def _around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes before (backwards) or after each place of a text."""
     for batch in batches:
         rows = []
-        for doc, text, places, fronts in zip(*(batch.column(c).to_pylist() for c in ("id", "text", "at", "front"))):
+        for doc, text, places in zip(*(column.to_pylist() for column in batch.columns)):
             data = (text or "").encode("utf-8", "surrogatepass")
-            for at, front in zip(places, fronts):
+            for at, front in ((place >> 1, place & 1 == 1) for place in places):
                 rows.append((doc, at, front, data[max(0, at - REACH) : at][::-1] if front else data[at : at + REACH]))
         types = (pa.int64(), pa.int32(), pa.bool_(), pa.binary())
         columns = zip(*rows) if rows else ([], [], [], [])
