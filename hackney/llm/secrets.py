@@ -28,6 +28,8 @@ PATTERNS = {
 }
 #: Strings that the models judge.
 LONG_STRING = r"[A-Za-z0-9+/_=-]{20,}"
+#: Words and identifiers.  The repetitions give nothing back, so a long run of letters is read once.
+WORDS = r"(?<![A-Za-z0-9+/_=-])[A-Za-z][a-z]*+(?:[_-]?[A-Za-z][a-z]++)*+(?![A-Za-z0-9+/_=-])"
 #: Characters are ASCII codes; a model is a table of CODES x CODES pairs.
 CODES = 128
 _SPAN = "struct<start:int,kind:int,end:int>"
@@ -70,7 +72,7 @@ def labelled_strings(docs: DataFrame, limit: int = 20_000, id_column: str = "doc
     values = F.flatten(
         F.array(*(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) for pattern, group, _ in PATTERNS.values()))
     )
-    words = F.regexp_extract_all(text, F.lit(r"(?<![A-Za-z0-9+/_=-])[A-Za-z][a-z]*(?:[_-]?[A-Za-z][a-z]+)*(?![A-Za-z0-9+/_=-])"), F.lit(0))
+    words = F.regexp_extract_all(text, F.lit(WORDS), F.lit(0))
     samples = []
     for strings, is_random, least in ((values, True, 16), (words, False, 12)):
         one = docs.select(F.col(id_column).alias("id"), F.explode(strings).alias("value")).where(F.length("value") >= least)
