@@ -139,7 +139,7 @@ def text_digests(turns: DataFrame) -> DataFrame:
     return ordered.mapInPandas(digest, "conv_id long, digest string")
 
 
-@lru_cache(1 << 16)
+@lru_cache(1 << 12)
 def search(roles: str, faults: str) -> tuple[list[int], list[str]]:
     """The cheapest edits of a stretch from each state to each state, and what they cost.
 
