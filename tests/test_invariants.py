@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from hackney import runs
@@ -43,7 +44,7 @@ def _listing(spark, path):
     return out
 
 
-def test_stored_mart_is_reused_only_when_complete(spark, data_root):
+def test_stored_mart_is_reused_only_when_complete(spark, data_root, monkeypatch):
     delivery = os.path.join(data_root, "sf0.001")
     first = runs.stored(spark, delivery)
     fact_path = first.warehouse.gold("fact_trips")
@@ -52,9 +53,17 @@ def test_stored_mart_is_reused_only_when_complete(spark, data_root):
     again = runs.stored(spark, delivery)
     assert again.warehouse.root == first.warehouse.root
     assert _listing(spark, fact_path) == before
-    # Without the completion marker the build counts as interrupted.
-    os.remove(first.warehouse.root.removeprefix("file:") + "/_COMPLETE")
-    runs._stored.clear()
+    # Another version of the library builds anew; a build that was stopped is never read.
+    monkeypatch.setattr(runs, "CODE_DIGEST", "another version")
+    with monkeypatch.context() as patch:
+        patch.setattr(runs, "store_fact_by_pickup_month", _stop)
+        with pytest.raises(InterruptedError):
+            runs.stored(spark, delivery)
     rebuilt = runs.stored(spark, delivery)
-    assert _listing(spark, fact_path) != before
-    assert rebuilt.gold.fact_trips.count() == rebuilt.silver_trips.count()
+    assert rebuilt.warehouse.root != first.warehouse.root
+    assert rebuilt.by_month.fact_trips.count() == rebuilt.silver_trips.count()
+    assert _listing(spark, fact_path) == before
+
+
+def _stop(*_):
+    raise InterruptedError
