@@ -4,6 +4,7 @@ Stored layout under a warehouse folder::
 
     raw/trips       raw trip table, partitioned by (source_month, service_type)
     raw/zones       raw zone lookup
+    raw/replaced    raw trips that a later monthly load replaced
     gold/members    dimension members per feed slice (small)
     gold/dim_*      the five dimensions
     gold/fact_trips the fact, partitioned by (source_month, service_type_key)
@@ -24,14 +25,15 @@ from dataclasses import dataclass, replace
 from functools import reduce
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hackney.jobs.ingest import load_trip_slices, load_zone_lookup, prepare_trip_batch, read_raw_trips, store_trip_batch
-from hackney.operators.joins import MAX_BROADCAST_ROWS
+from hackney.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
 from hackney.plans import audit, demand, silver
 from hackney.plans.gold import Gold, dim_zone, dims_from_members, fact_trips, trip_members
-from hackney.schemas import BRONZE_ZONES, GOLD_SCHEMAS, SLICE_COLUMNS, TRIP_MEMBERS
+from hackney.schemas import BRONZE_TRIPS, BRONZE_ZONES, GOLD_SCHEMAS, SLICE_COLUMNS, TRIP_MEMBERS
 from hackney.sources.feeds import FEED_TABLES, ZONE_TABLE, table_path, utc_now
 from hackney.sources.tables import read_table, replace_partitions, replace_table, table_exists
 
@@ -65,6 +67,10 @@ class Warehouse:
     def raw_zones(self) -> str:
         return f"{self.root}/raw/zones"
 
+    @property
+    def replaced_trips(self) -> str:
+        return f"{self.root}/raw/replaced"
+
     @property
     def members(self) -> str:
         return f"{self.root}/gold/members"
@@ -311,7 +317,8 @@ def load_month(
 
     ``feed`` holds the month's rows.  An unknown service or an empty feed
     raises before anything is written.  Only the feed's own slice of the raw
-    table is replaced.  Returns the whole load log, one row per load.
+    table is replaced, and the rows it held are kept (``read_deliveries``).
+    Returns the whole load log, one row per load.
 
     A load is noted as open before it changes the raw table and closed after
     gold and the log have it.  So a load that was stopped anywhere is made good
@@ -321,8 +328,11 @@ def load_month(
     service, source_month = service_type.strip().lower(), f"{int(year)}-{int(month):02d}"
     load_ts = load_ts or utc_now()
     batch = prepare_trip_batch({service: feed.withColumn("feed_month", F.lit(source_month))}, load_ts)
-    replaced = _slice(read_raw_trips(spark, wh.raw_trips), source_month, service).count() if table_exists(spark, wh.raw_trips) else 0
+    old = _slice(read_raw_trips(spark, wh.raw_trips), source_month, service) if table_exists(spark, wh.raw_trips) else None
+    replaced = old.count() if old else 0
     number = 1 + (read_load_log(spark, wh).agg(F.max("load_no")).first()[0] or 0)
+    if replaced:
+        replace_partitions(old.withColumn("replaced_by", F.lit(number)), wh.replaced_trips, ["replaced_by"])
     opened = [(number, service, source_month, batch.count(), replaced, load_ts)]
     replace_table(spark.createDataFrame(opened, OPEN_LOADS).coalesce(1), wh.open_loads)
     mark_behind(spark, wh, [(source_month, service)])
@@ -335,15 +345,19 @@ def finish_loads(spark: SparkSession, wh: Warehouse) -> None:
     """Bring gold up to date, log the open load and close it.
 
     A load that was stopped before its rows were all in the raw table gets no
-    log row, as it has to be repeated; gold then follows the raw table as it is.
+    log row, as it has to be repeated.  The rows it was about to replace are put
+    back, and gold follows the raw table.
     """
     if not table_exists(spark, wh.open_loads) or not table_exists(spark, wh.raw_trips):
         return
     for load in spark.read.schema(OPEN_LOADS).parquet(wh.open_loads).collect():
         month, service = load["source_month"], load["service_type"]
         stored = _slice(read_raw_trips(spark, wh.raw_trips), month, service)
-        gold = catch_up_gold(spark, wh)
         arrived = stored.where(F.col("ingest_ts") == F.lit(load["load_ts"])).count() == load["raw_rows"]
+        if not arrived and load["replaced_rows"]:
+            kept = read_table(spark, wh.replaced_trips, REPLACED_TRIPS).where(F.col("replaced_by") == load["load_no"])
+            replace_partitions(kept.drop("replaced_by"), wh.raw_trips, SLICE_COLUMNS)
+        gold = catch_up_gold(spark, wh)
         if arrived and read_load_log(spark, wh).where(F.col("load_no") == load["load_no"]).isEmpty():
             services = F.broadcast(gold.dim_service_type.where(F.col("service_type") == service))
             in_fact = gold.fact_trips.where(F.col("source_month") == month).join(services, "service_type_key")
@@ -352,6 +366,39 @@ def finish_loads(spark: SparkSession, wh: Warehouse) -> None:
     replace_table(spark.createDataFrame([], OPEN_LOADS).coalesce(1), wh.open_loads)
 
 
+REPLACED_TRIPS = T.StructType([*BRONZE_TRIPS.fields, T.StructField("replaced_by", T.LongType())])
+
+
+def read_deliveries(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The raw trips of all monthly loads, replaced ones included, unchanged.
+
+    ``load_no`` is the load that brought a row and ``replaced_by`` the one that
+    replaced it, NULL for rows still in the raw table.  Rows that came before the
+    first monthly load of their slice have load 0.  Only replaced rows are stored twice: the
+    others are read from the raw table.
+    """
+    raw = read_raw_trips(spark, wh.raw_trips)
+    loads = read_load_log(spark, wh).select(*SLICE_COLUMNS, "load_no")
+    loads = loads.union(loads.select(*SLICE_COLUMNS, F.lit(0)).distinct())
+    following = F.lead("load_no").over(Window.partitionBy(*SLICE_COLUMNS).orderBy("load_no"))
+    loads = loads.withColumn("replaced_by", following)
+    latest = loads.where("replaced_by IS NULL").select(*SLICE_COLUMNS, "load_no")
+    current = raw.join(broadcast_if_small(latest), list(SLICE_COLUMNS), "left").select(
+        *raw.columns, F.coalesce("load_no", F.lit(0)).alias("load_no"), F.lit(None).cast("bigint").alias("replaced_by")
+    )
+    if not table_exists(spark, wh.replaced_trips):
+        return current
+    earlier = read_table(spark, wh.replaced_trips, REPLACED_TRIPS)
+    earlier = earlier.join(broadcast_if_small(loads.where("replaced_by IS NOT NULL")), [*SLICE_COLUMNS, "replaced_by"])
+    return current.unionByName(earlier)
+
+
+def raw_trips_as_of(spark: SparkSession, wh: Warehouse, load_no: int) -> DataFrame:
+    """The raw trip table as it was right after a monthly load."""
+    there = (F.col("load_no") <= load_no) & (F.col("replaced_by").isNull() | (F.col("replaced_by") > load_no))
+    return read_deliveries(spark, wh).where(there).select(*BRONZE_TRIPS.fieldNames())
+
+
 def _slice(trips: DataFrame, source_month: str, service_type: str) -> DataFrame:
     return trips.where((F.col("source_month") == source_month) & (F.col("service_type") == service_type))
 

@@ -33,7 +33,7 @@ from hackney.jobs.ingest import load_trip_slices, load_zone_lookup
 from hackney.jobs.layout import read_fact_by_pickup_month, store_dims_by_value, store_fact_by_pickup_month, store_zone_buckets
 from hackney.mart import Mart
 from hackney.operators.conform import conform_feed
-from hackney.plans import audit, connections, demand, fleet, models, money, network, pooling, reissue, routes, scorecards, silver, trip_times, waits
+from hackney.plans import audit, connections, demand, fleet, models, money, network, pooling, reissue, restatements, routes, scorecards, silver, surges, trip_times, waits
 from hackney.session import fresh_dir, shared_dir
 from hackney.plans.gold import Gold, dim_zone
 from hackney.sources.feeds import FEED_TABLES, ZONE_TABLE, table_path
@@ -414,22 +414,36 @@ def ingest_trip_feeds(
     return load_trip_slices(spark, _feeds(spark, source_dir), wh.raw_trips, load_ts)
 
 
+def _loaded_by_month(spark: SparkSession, source_dir: str) -> mart_jobs.Warehouse:
+    """A warehouse after every month was loaded on its own, the reissued ones twice; stored once per delivery."""
+
+    def build(root: str) -> None:
+        wh = mart_jobs.Warehouse(root)
+        load_zone_lookup(spark, spark.read.parquet(table_path(source_dir, ZONE_TABLE)), wh.raw_zones)
+        feeds = _feeds(spark, source_dir)
+        reissue = spark.read.parquet(table_path(source_dir, "green_trips_reissue"))
+        loads = [
+            (late, r[0], service, feed)
+            for late, service, feed in ((0, "green", feeds["green"]), (0, "yellow", feeds["yellow"]), (1, "green", reissue))
+            for r in feed.select("feed_month").distinct().collect()
+        ]
+        for late, month, service, feed in sorted(loads, key=lambda load: load[:3]):
+            load_ts = RELOAD_TS if late else FIRST_LOAD_TS
+            batch = feed.where(F.col("feed_month") == month)
+            mart_jobs.load_month(spark, batch, wh, service, int(month[:4]), int(month[5:]), load_ts)
+
+    return mart_jobs.Warehouse(_published(spark, source_dir, "monthly", build))
+
+
 def load_monthly_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
     """The load log after every month was loaded on its own, the reissued ones twice."""
-    wh = _warehouse(spark, "monthly")
-    load_zone_lookup(spark, spark.read.parquet(table_path(source_dir, ZONE_TABLE)), wh.raw_zones)
-    feeds = _feeds(spark, source_dir)
-    reissue = spark.read.parquet(table_path(source_dir, "green_trips_reissue"))
-    runs = [
-        (late, r[0], service, feed)
-        for late, service, feed in ((0, "green", feeds["green"]), (0, "yellow", feeds["yellow"]), (1, "green", reissue))
-        for r in feed.select("feed_month").distinct().collect()
-    ]
-    for late, month, service, feed in sorted(runs, key=lambda run: run[:3]):
-        load_ts = RELOAD_TS if late else FIRST_LOAD_TS
-        batch = feed.where(F.col("feed_month") == month)
-        log = mart_jobs.load_month(spark, batch, wh, service, int(month[:4]), int(month[5:]), load_ts)
-    return log
+    return mart_jobs.read_load_log(spark, _loaded_by_month(spark, source_dir))
+
+
+def monthly_revenue_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each of these loads changed in the months reported before."""
+    wh = _loaded_by_month(spark, source_dir)
+    return restatements.monthly_revenue_restatements(mart_jobs.read_deliveries(spark, wh), mart_jobs.read_load_log(spark, wh))
 
 
 def hourly_fleet_peak(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -635,6 +649,11 @@ def zone_demand_forecast(spark: SparkSession, source_dir: str, days: int = 7) ->
     return models.zone_demand_forecast(trips, start, end, days)
 
 
+def unusual_zone_demand(spark: SparkSession, source_dir: str, min_score: float = 4.0) -> DataFrame:
+    trips = stored(spark, source_dir).silver_trips.where("pu_location_id IS NOT NULL")
+    return surges.unusual_zone_demand(trips, *feed_window(trips), min_score)
+
+
 def feed_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit.feed_quality_profile(stored(spark, source_dir).raw_trips)
 
