@@ -33,7 +33,7 @@ from hackney.jobs.ingest import load_trip_slices, load_zone_lookup
 from hackney.jobs.layout import read_fact_by_pickup_month, store_dims_by_value, store_fact_by_pickup_month, store_zone_buckets
 from hackney.mart import Mart
 from hackney.operators.conform import conform_feed
-from hackney.plans import audit, connections, demand, fleet, models, money, network, pooling, reissue, restatements, routes, scorecards, silver, surges, trip_times, waits
+from hackney.plans import audit, connections, demand, districts, fleet, models, money, network, pooling, reissue, restatements, routes, scorecards, silver, surges, trip_times, waits
 from hackney.session import fresh_dir, shared_dir
 from hackney.plans.gold import Gold, dim_zone
 from hackney.sources.feeds import FEED_TABLES, ZONE_TABLE, table_path
@@ -624,6 +624,10 @@ def zone_flow_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     return network.zone_flow_rank(stored(spark, source_dir).silver_trips)
 
 
+def zone_trading_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return districts.zone_trading_groups(stored(spark, source_dir).silver_trips)
+
+
 def passenger_survival_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.passenger_survival_model(spark.read.parquet(table_path(source_dir, "passenger_manifest")))
 
