@@ -20,7 +20,7 @@ from hackney.plans.network import ROWS_PER_PARTITION, zone_edges
 from hackney.session import fresh_dir
 
 #: The least gain in quality that counts as one, and how many rounds may pass without.
-GAIN, PATIENCE = 1e-3, 2
+GAIN, PATIENCE = 1e-4, 3
 
 
 def zone_trading_groups(trips: DataFrame, max_rounds: int = 200) -> DataFrame:
