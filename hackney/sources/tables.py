@@ -8,6 +8,7 @@ partition at a time with Spark's dynamic partition overwrite.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -57,14 +58,33 @@ def create_table_if_missing(
     writer.parquet(path)
 
 
+@contextmanager
+def _open_files(spark: SparkSession, files: int = 12):
+    """Let each task write up to ``files`` partitions side by side.
+
+    Spark otherwise sorts a task's rows by partition first, which takes the memory of
+    all of them and soon spills.  Rows of any further partitions are still sorted.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, files)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace exactly the partitions present in ``df``; others survive."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    with _open_files(df.sparkSession):
+        writer.partitionBy(*partition_by).parquet(path)
+
+
+def append_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Add rows to the partitions they belong to."""
+    with _open_files(df.sparkSession):
+        df.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -72,7 +92,8 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    with _open_files(df.sparkSession):
+        writer.parquet(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

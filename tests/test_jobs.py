@@ -15,7 +15,7 @@ from hackney.plans import gold as gold_models
 from hackney.plans import silver as silver_models
 from hackney.plans.gold import trip_members
 from hackney.sources.feeds import FEED_TABLES, table_path
-from hackney.sources.tables import replace_table
+from hackney.sources.tables import append_partitions, replace_partitions, replace_table
 from tests.builders import at, feed, trip
 
 T1 = dt.datetime(2021, 4, 1, tzinfo=dt.timezone.utc)
@@ -173,3 +173,34 @@ def test_reports_on_a_year_read_only_its_months(spark, sf001):
     plan = spark._jvm.PythonSQLUtils.explainString(report._jdf.queryExecution(), "formatted")
     filters = next(line for line in plan.splitlines() if "PartitionFilters" in line)
     assert "pickup_month" in filters and "202101" in filters and "202112" in filters
+
+
+def test_partitions_are_written_side_by_side(spark, scratch):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before, during = spark.conf.get(name), []
+
+    class Watched:
+        """A table that notes the setting when its writer is used."""
+
+        sparkSession = spark
+
+        def __init__(self, writer):
+            self.writer = writer
+
+        def __getattr__(self, method):
+            def call(*args):
+                during.append((method, spark.conf.get(name)))
+                out = getattr(self.writer, method)(*args)
+                return out if out is None else Watched(out)
+
+            return call
+
+        @property
+        def write(self):
+            return Watched(self.writer)
+
+    df = spark.range(0, 100, 1, 1).selectExpr("id", "id % 20 AS part")
+    for i, store in enumerate((replace_table, replace_partitions, append_partitions)):
+        store(Watched(df.write), f"{scratch}/side{i}", ["part"])
+        assert dict(during)["parquet"] != "0" and spark.conf.get(name) == before
+        assert sorted(map(tuple, spark.read.parquet(f"{scratch}/side{i}").collect())) == [(n, n % 20) for n in range(100)]
