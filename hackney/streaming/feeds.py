@@ -24,7 +24,7 @@ from hackney.plans import silver
 from hackney.schemas import BRONZE_TRIPS, SLICE_COLUMNS
 from hackney.sources.feeds import stream_source_path
 from hackney.session import shared_dir
-from hackney.sources.tables import create_table_if_missing, read_table, replace_partitions
+from hackney.sources.tables import append_partitions, create_table_if_missing, read_table, replace_partitions
 
 BATCH_COLUMN = "batch_id"
 
@@ -125,28 +125,24 @@ def append_once(batch: DataFrame, raw_path: str, replayed: bool = True) -> None:
     without them.
     """
     if not replayed:
-        batch.write.mode("append").partitionBy(*SLICE_COLUMNS).parquet(raw_path)
+        append_partitions(batch, raw_path, SLICE_COLUMNS)
         return
     spark = batch.sparkSession
     shared_dir(spark)
-    batch = batch.persist()
-    try:
-        slices = batch.groupBy(*SLICE_COLUMNS).agg(F.max("ingest_ts").alias("ingest_ts")).collect()
-        if not slices:
-            return
-        wanted = reduce(
-            Column.__or__,
-            ((F.col("source_month") == r["source_month"]) & (F.col("service_type") == r["service_type"]) for r in slices),
-        )
-        stored = read_table(spark, raw_path, BRONZE_TRIPS).where(wanted)
-        left_over = F.col("ingest_ts") == F.lit(slices[0]["ingest_ts"])
-        if stored.where(left_over).isEmpty():
-            batch.write.mode("append").partitionBy(*SLICE_COLUMNS).parquet(raw_path)
-        else:
-            others = stored.where(~left_over).checkpoint()
-            replace_partitions(others.unionByName(batch), raw_path, SLICE_COLUMNS)
-    finally:
-        batch.unpersist()
+    slices = batch.groupBy(*SLICE_COLUMNS).agg(F.max("ingest_ts").alias("ingest_ts")).collect()
+    if not slices:
+        return
+    wanted = reduce(
+        Column.__or__,
+        ((F.col("source_month") == r["source_month"]) & (F.col("service_type") == r["service_type"]) for r in slices),
+    )
+    stored = read_table(spark, raw_path, BRONZE_TRIPS).where(wanted)
+    left_over = F.col("ingest_ts") == F.lit(slices[0]["ingest_ts"])
+    if stored.where(left_over).isEmpty():
+        append_partitions(batch, raw_path, SLICE_COLUMNS)
+    else:
+        others = stored.where(~left_over).checkpoint()
+        replace_partitions(others.unionByName(batch), raw_path, SLICE_COLUMNS)
 
 
 def read_streamed_raw(spark: SparkSession, raw_path: str) -> DataFrame:
@@ -171,13 +167,10 @@ def stream_silver_with_quarantine(
     stream = read_feed_streams(spark, feed_paths, max_bytes)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            tag = F.lit(batch_id).cast("bigint").alias(BATCH_COLUMN)
-            replace_partitions(silver.silver_trips(batch).select("*", tag), silver_path, [BATCH_COLUMN])
-            replace_partitions(silver.rejected_trips(batch).select("*", tag), quarantine_path, [BATCH_COLUMN])
-        finally:
-            batch.unpersist()
+        # Reading the files twice is cheaper than holding the batch in memory.
+        tag = F.lit(batch_id).cast("bigint").alias(BATCH_COLUMN)
+        replace_partitions(silver.silver_trips(batch).select("*", tag), silver_path, [BATCH_COLUMN])
+        replace_partitions(silver.rejected_trips(batch).select("*", tag), quarantine_path, [BATCH_COLUMN])
 
     writer = stream.writeStream.foreachBatch(write_batch)
     return _run(writer, checkpoint, available_now).start()

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from hackney.jobs.ingest import prepare_trip_batch
 from hackney.mart import Mart
 from hackney.plans import silver as silver_models
+from hackney.schemas import BRONZE_TRIPS, SLICE_COLUMNS
+from hackney.sources.tables import create_table_if_missing
 from hackney.streaming import feeds as streams
 from tests.builders import LOAD_TS
 
@@ -82,3 +84,16 @@ def test_hourly_counts_equal_batch_counts(spark, sf001, scratch):
         F.count(F.lit(1)).alias("trips")
     )
     assert _bag(got.select("window_start", "pu_location_id", "trips")) == _bag(expected)
+
+
+def test_batches_are_not_held_in_memory(spark, sf001, scratch, monkeypatch):
+    paths = {"green": f"{sf001}/green_trips.parquet"}
+    batch = prepare_trip_batch({"green": spark.read.parquet(paths["green"])}, LOAD_TS)
+    monkeypatch.setattr(type(batch), "persist", lambda *_: (_ for _ in ()).throw(AssertionError("held in memory")))
+    create_table_if_missing(spark, f"{scratch}/once/raw", BRONZE_TRIPS, SLICE_COLUMNS)
+    for _ in range(2):
+        streams.append_once(batch, f"{scratch}/once/raw")
+    assert streams.read_streamed_raw(spark, f"{scratch}/once/raw").count() == batch.count()
+    query = streams.stream_silver_with_quarantine(spark, paths, f"{scratch}/once/silver", f"{scratch}/once/bad", f"{scratch}/once/at")
+    query.awaitTermination()
+    assert query.exception() is None
