@@ -34,6 +34,7 @@ from hackney.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
 from hackney.plans import audit, demand, silver
 from hackney.plans.gold import Gold, dim_zone, dims_from_members, fact_trips, trip_members
 from hackney.schemas import BRONZE_TRIPS, BRONZE_ZONES, GOLD_SCHEMAS, SLICE_COLUMNS, TRIP_MEMBERS
+from hackney.session import fresh_dir, shared_dir
 from hackney.sources.feeds import FEED_TABLES, ZONE_TABLE, table_path, utc_now
 from hackney.sources.tables import read_table, replace_partitions, replace_table, table_exists
 
@@ -170,20 +171,36 @@ def assert_gold(spark: SparkSession, gold: Gold, wh: Warehouse) -> DataFrame:
     return spark.read.parquet(path).orderBy("table_name", "column_name", "check_name")
 
 
+#: Digests of repeated keys up to this number, 8 bytes each, are sent to every task.
+MAX_REPEATED = 2_000_000
+
+
 def deduplicate_fact(spark: SparkSession, gold: Gold, wh: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Keep one fact row per trip key and set the surplus copies aside.
 
     Copies of a trip differ in a few charges at most; the first in the order of
     all columns stays, whole.  Returns the stored unique fact, the stored
-    surplus rows and the gold assertions on the result.  Equal rows are
+    surplus rows and the gold assertions on the result.
+
+    Most keys stand alone.  Digests of the keys show which may not, and only the rows of
+    those are compared; the others are written as they are.  Equal rows are
     counted before keys meet, so a trip delivered very often is one row.
     """
+    shared_dir(spark)
     columns = gold.fact_trips.columns
-    counted = gold.fact_trips.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
-    first = counted.groupBy("trip_fact_key").agg(F.min(F.struct(*columns)).alias("first"))
-    replace_table(first.select("first.*"), wh.gold("unique_fact_trips"))
-    surplus = F.col("copies") - F.struct(*columns).eqNullSafe(F.col("first")).cast("int")
-    others = counted.join(first, "trip_fact_key").withColumn("surplus", surplus).where("surplus > 0")
+    fact = gold.fact_trips.withColumn("_digest", F.xxhash64("trip_fact_key"))
+    repeated = fact.groupBy("_digest").count().where("count > 1").select("_digest").checkpoint()
+    alone, several = fact.limit(0), fact
+    if repeated.count() <= MAX_REPEATED:
+        alone = fact.join(F.broadcast(repeated), "_digest", "left_anti")
+        several = fact.join(F.broadcast(repeated), "_digest", "left_semi")
+    counted = several.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    place = F.row_number().over(Window.partitionBy("trip_fact_key").orderBy(*columns))
+    path = fresh_dir(spark, "repeated-trips")
+    replace_table(counted.withColumn("place", place), path)
+    ordered = spark.read.parquet(path)
+    replace_table(alone.select(columns).union(ordered.where("place = 1").select(columns)), wh.gold("unique_fact_trips"))
+    others = ordered.withColumn("surplus", F.col("copies") - (F.col("place") == 1).cast("int")).where("surplus > 0")
     others = others.select(*columns, F.explode(F.sequence(F.lit(1), "surplus")).alias("copy")).drop("copy")
     replace_table(others, wh.gold("surplus_fact_trips"))
     schema = GOLD_SCHEMAS["fact_trips"]

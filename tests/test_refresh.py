@@ -1,6 +1,7 @@
 """Changes of stored tables: stopped runs, streams beside reloads, monthly loads."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,6 +14,7 @@ from hackney.operators.checks import BatchError
 from hackney.plans import audit, silver
 from hackney.plans.fleet import hourly_fleet_peak
 from hackney.schemas import BRONZE_TRIPS
+from hackney.session import shared_dir
 from hackney.streaming import feeds as streams
 from tests.builders import at, feed, trip
 
@@ -257,3 +259,24 @@ def test_a_live_mart_equals_a_rebuild_in_every_phase(spark, scratch, monkeypatch
     assert check(3) == 6
     arrive("yellow", [trip(), trip(feed_month="2021-03")], 4)
     assert check(5) == 8
+
+
+def new_folders(spark, purpose, act):
+    """The folders for a purpose that ``act`` made below the shared one."""
+    root = Path(shared_dir(spark).removeprefix("file://"))
+    before = set(root.glob(f"{purpose}-*"))
+    act()
+    return sorted(set(root.glob(f"{purpose}-*")) - before)
+
+
+def test_only_repeated_trips_are_compared(spark, scratch):
+    wh = mart_jobs.Warehouse(f"{scratch}/wh")
+    load_zones(spark, wh, [1, 2])
+    others = [trip(fare_amount=float(i)) for i in range(1, 6)]
+    load_trip_slices(spark, {"yellow": feed(spark, [trip(), trip(), *others])}, wh.raw_trips, T1)
+    gold, _ = mart_jobs.refresh_gold_after_reload(spark, wh, [("2021-01", "yellow")])
+    kept = []
+    folders = new_folders(spark, "repeated-trips", lambda: kept.append(mart_jobs.deduplicate_fact(spark, gold, wh)))
+    unique, surplus, _ = kept[0]
+    assert unique.count() == 6 and surplus.count() == 1
+    assert [spark.read.parquet(str(f)).count() for f in folders] == [1]
