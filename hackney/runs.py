@@ -20,6 +20,7 @@ import threading
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import cached_property
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,8 +73,13 @@ class StoredMart:
     silver_trips_enriched: DataFrame
     rejected_trips: DataFrame
     gold: Gold
-    #: The same gold tables with the fact partitioned by pickup month, for reports on one year.
-    by_month: Gold
+    #: Gives the fact partitioned by pickup month, which is stored on first use.
+    fact_by_month: Callable[[], DataFrame]
+
+    @cached_property
+    def by_month(self) -> Gold:
+        """The same gold tables with the fact partitioned by pickup month, for reports on one year."""
+        return replace(self.gold, fact_trips=self.fact_by_month())
 
 
 _stored: dict[tuple, StoredMart] = {}
@@ -124,8 +130,7 @@ def stored(spark: SparkSession, source_dir: str) -> StoredMart:
         wh = mart_jobs.Warehouse(root)
         mart_jobs.load_delivery(spark, source_dir, wh, FIRST_LOAD_TS)
         views = mart_jobs.publish_silver_views(spark, wh, prefix="mart_build_")
-        gold, _ = mart_jobs.build_gold_mart(spark, views["silver_trips"], views["silver_zones"], wh, assert_after=False)
-        store_fact_by_pickup_month(spark, gold.fact_trips, f"{root}/gold/fact_by_month")
+        mart_jobs.build_gold_mart(spark, views["silver_trips"], views["silver_zones"], wh, assert_after=False)
 
     with _stored_lock:
         wh = mart_jobs.Warehouse(_published(spark, source_dir, "mart", build))
@@ -135,6 +140,12 @@ def stored(spark: SparkSession, source_dir: str) -> StoredMart:
             views = mart_jobs.publish_silver_views(spark, wh, prefix=wh.root.rpartition("/")[2].replace("-", "_") + "_")
             raw = ingest_jobs.read_raw_trips(spark, wh.raw_trips)
             gold = mart_jobs.read_gold(spark, wh)
+
+            def fact_by_month() -> DataFrame:
+                with _stored_lock:
+                    path = _published(spark, source_dir, "by-month", lambda root: store_fact_by_pickup_month(spark, gold.fact_trips, root))
+                return read_fact_by_pickup_month(spark, path)
+
             found = _stored[key] = StoredMart(
                 warehouse=wh,
                 raw_trips=raw,
@@ -143,7 +154,7 @@ def stored(spark: SparkSession, source_dir: str) -> StoredMart:
                 silver_trips_enriched=views["silver_trips_enriched"],
                 rejected_trips=silver.rejected_trips(raw),
                 gold=gold,
-                by_month=replace(gold, fact_trips=read_fact_by_pickup_month(spark, f"{wh.root}/gold/fact_by_month")),
+                fact_by_month=fact_by_month,
             )
         return found
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
+from hackney import runs
 from hackney.__main__ import main
 from hackney.jobs import mart as mart_jobs
 from hackney.jobs.ingest import load_trip_slices, load_zone_lookup, read_raw_trips
@@ -15,8 +16,9 @@ from hackney.plans import audit, silver
 from hackney.plans.fleet import hourly_fleet_peak
 from hackney.schemas import BRONZE_TRIPS
 from hackney.session import shared_dir
+from hackney.sources.feeds import FEED_TABLES, ZONE_TABLE, table_path
 from hackney.streaming import feeds as streams
-from tests.builders import at, feed, trip
+from tests.builders import ZONE_ROWS, at, feed, trip
 
 T1 = dt.datetime(2021, 4, 1, tzinfo=dt.timezone.utc)
 T2 = dt.datetime(2021, 4, 2, tzinfo=dt.timezone.utc)
@@ -280,3 +282,14 @@ def test_only_repeated_trips_are_compared(spark, scratch):
     unique, surplus, _ = kept[0]
     assert unique.count() == 6 and surplus.count() == 1
     assert [spark.read.parquet(str(f)).count() for f in folders] == [1]
+
+
+def test_the_fact_is_stored_by_month_only_for_reports_that_read_it_so(spark, scratch):
+    delivery = f"{scratch}/delivery"
+    for table in FEED_TABLES.values():
+        feed(spark, [trip()]).write.parquet(table_path(delivery, table))
+    zones = spark.createDataFrame(ZONE_ROWS, "LocationID long, Borough string, Zone string, service_zone string")
+    zones.write.parquet(table_path(delivery, ZONE_TABLE))
+    assert new_folders(spark, "by-month", lambda: runs.zone_daily_demand(spark, delivery).count()) == []
+    assert new_folders(spark, "by-month", lambda: runs.trips_by_month(spark, delivery).count()) != []
+    assert new_folders(spark, "by-month", lambda: runs.revenue_by_month(spark, delivery).count()) == []
