@@ -2,7 +2,8 @@
 
 Tables are Parquet folders addressed by path, so the same code runs on a
 local disk, HDFS or an object store.  Partitioned tables are replaced one
-partition at a time with Spark's dynamic partition overwrite.
+partition at a time with Spark's dynamic partition overwrite.  Files are compressed with
+zstd, as most of a fact's bytes are keys in hexadecimal digits, which it halves.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 
 
@@ -58,6 +59,15 @@ def create_table_if_missing(
     writer.parquet(path)
 
 
+CODEC = "zstd"
+#: A task holds one row group of this many bytes for each partition that it writes side by side.
+ROW_GROUP = 32 << 20
+
+
+def _writer(df: DataFrame, mode: str) -> DataFrameWriter:
+    return df.write.mode(mode).option("compression", CODEC).option("parquet.block.size", ROW_GROUP)
+
+
 @contextmanager
 def _open_files(spark: SparkSession, files: int = 12):
     """Let each task write up to ``files`` partitions side by side.
@@ -76,7 +86,7 @@ def _open_files(spark: SparkSession, files: int = 12):
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace exactly the partitions present in ``df``; others survive."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = _writer(df, "overwrite").option("partitionOverwriteMode", "dynamic")
     with _open_files(df.sparkSession):
         writer.partitionBy(*partition_by).parquet(path)
 
@@ -84,12 +94,12 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
 def append_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Add rows to the partitions they belong to."""
     with _open_files(df.sparkSession):
-        df.write.mode("append").partitionBy(*partition_by).parquet(path)
+        _writer(df, "append").partitionBy(*partition_by).parquet(path)
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the whole table."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = _writer(df, "overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     with _open_files(df.sparkSession):

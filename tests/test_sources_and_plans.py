@@ -1,12 +1,16 @@
 """Readers of delivered files, and the physical plans of the queries."""
 
 import os
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from hackney import runs
 from hackney.plans import demand
 from hackney.jobs.passengers import clean_passenger_csv
+from hackney.sources import tables
 from hackney.sources.feeds import monthly_feed_path, read_zone_file, scan_monthly_feed
 
 
@@ -83,3 +87,14 @@ def test_year_filter_reaches_the_scan(spark, sf001):
     assert "LessThan(lpep_pickup_datetime,2022-01-01T00:00)" in filters
     stored = " ".join(_scan_filters(runs.trips_by_month(spark, sf001)))
     assert "GreaterThanOrEqual(pickup_at,2021-01-01T00:00)" in stored
+
+
+@pytest.mark.parametrize("write", [tables.replace_table, tables.replace_partitions, tables.append_partitions])
+def test_stored_tables_are_compressed_in_small_row_groups(spark, scratch, monkeypatch, write):
+    monkeypatch.setattr(tables, "ROW_GROUP", 1 << 20)
+    rows = spark.range(300_000, numPartitions=1).select("id", F.md5(F.col("id").cast("string")).alias("key"), F.lit(1).alias("part"))
+    write(rows, f"{scratch}/table", ["part"])
+    (file,) = Path(scratch).rglob("*.parquet")
+    stored = pq.ParquetFile(file).metadata
+    assert stored.num_row_groups > 3
+    assert stored.row_group(0).column(1).compression == "ZSTD"
