@@ -8,6 +8,7 @@ zstd, as most of a fact's bytes are keys in hexadecimal digits, which it halves.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from contextlib import contextmanager
 
@@ -60,17 +61,40 @@ def create_table_if_missing(
 
 
 CODEC = "zstd"
-#: A task holds one row group of this many bytes for each partition that it writes side by side.
-ROW_GROUP = 32 << 20
+#: Bytes of a row group.  A task holds one for each partition that it writes side by side, and reads about one.
+ROW_GROUP = 16 << 20
 
 
 def _writer(df: DataFrame, mode: str) -> DataFrameWriter:
     return df.write.mode(mode).option("compression", CODEC).option("parquet.block.size", ROW_GROUP)
 
 
+def _bytes(size: str) -> int:
+    """The bytes of a size setting such as 128m."""
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) << 10 * " kmgtp".index(unit or " ")
+
+
+@contextmanager
+def small_scans(spark: SparkSession):
+    """Let each task read about one row group of the trip tables.
+
+    A compressed trip takes some 20 bytes but much work.  Spark's parts of 128 MB hold millions of
+    trips, so most cores have nothing to do while one month is loaded, and what a
+    task holds grows with the files.
+    """
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, min(_bytes(before), ROW_GROUP))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 @contextmanager
 def _open_files(spark: SparkSession, files: int = 12):
-    """Let each task write up to ``files`` partitions side by side.
+    """Let each task write up to ``files`` partitions side by side, from small parts of what it reads.
 
     Spark otherwise sorts a task's rows by partition first, which takes the memory of
     all of them and soon spills.  Rows of any further partitions are still sorted.
@@ -79,7 +103,8 @@ def _open_files(spark: SparkSession, files: int = 12):
     before = spark.conf.get(name)
     spark.conf.set(name, files)
     try:
-        yield
+        with small_scans(spark):
+            yield
     finally:
         spark.conf.set(name, before)
 
