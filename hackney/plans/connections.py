@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hackney.operators.aggregates import exact_percentiles
 from hackney.session import shared_dir
+from hackney.sources.tables import small_scans
 
 #: Durations are added up in halves of a microsecond, in which every median is a whole number.
 HALVES = 120_000_000
@@ -39,7 +40,9 @@ def fastest_zone_connections(trips: DataFrame, dim_zone: DataFrame, min_trips: i
     of zones, whose number does not grow with the trips.
     """
     shared_dir(trips.sparkSession)
-    direct = direct_connections(trips, dim_zone, min_trips).checkpoint()
+    # A task holds a count for each duration that it meets between two zones.
+    with small_scans(trips.sparkSession):
+        direct = direct_connections(trips, dim_zone, min_trips).checkpoint()
     fastest = direct.select("a", "b", "time", F.array("a", "b").alias("route"))
     new = fastest
     onward = direct.select(F.col("a").alias("b"), F.col("b").alias("next"), F.col("time").alias("more"))

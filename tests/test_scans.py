@@ -4,6 +4,7 @@ import uuid
 
 import pytest
 
+from hackney.plans.connections import fastest_zone_connections
 from hackney.sources import tables
 
 
@@ -37,6 +38,11 @@ def test_tables_are_stored_from_small_parts(spark, scratch, trips):
     assert spark.read.parquet(f"{scratch}/copy").exceptAll(trips).isEmpty()
 
 
+def test_connections_are_counted_in_small_parts(spark, trips):
+    zones = spark.range(4).selectExpr("CAST(id AS int) AS location_id", "'b' AS borough", "'z' AS zone")
+    assert most_tasks(spark, lambda: fastest_zone_connections(trips, zones)) > 8
+
+
 def test_a_sessions_smaller_parts_stay(spark):
     name = "spark.sql.files.maxPartitionBytes"
     before = spark.conf.get(name)
