@@ -3,8 +3,10 @@
 import uuid
 
 import pytest
+from pyspark.ml import Pipeline
 
 from hackney.plans.connections import fastest_zone_connections
+from hackney.plans.models import trip_duration_model
 from hackney.sources import tables
 
 
@@ -43,6 +45,19 @@ def test_connections_are_counted_in_small_parts(spark, trips):
     assert most_tasks(spark, lambda: fastest_zone_connections(trips, zones)) > 8
 
 
+def test_duration_model_trains_on_small_partitions(trips, monkeypatch):
+    seen = []
+
+    def fit(_, data):
+        seen.append(data.rdd.getNumPartitions())
+        raise InterruptedError
+
+    monkeypatch.setattr(Pipeline, "fit", fit)
+    with pytest.raises(InterruptedError):
+        trip_duration_model(trips)
+    assert seen[0] > 8
+
+
 def test_a_sessions_smaller_parts_stay(spark):
     name = "spark.sql.files.maxPartitionBytes"
     before = spark.conf.get(name)
