@@ -8,6 +8,7 @@ Stored layout under a warehouse folder::
     gold/members    dimension members per feed slice (small)
     gold/dim_*      the five dimensions
     gold/fact_trips the fact, partitioned by (source_month, service_type_key)
+    quality/counts  what the gold assertions need of the fact, per feed month (small)
 
 Dimensions are written before the fact that refers to them.  A small state
 table says whether the gold tables are whole; it is set back before the first
@@ -72,6 +73,10 @@ class Warehouse:
     def open_loads(self) -> str:
         return f"{self.root}/quality/open_loads"
 
+    @property
+    def fact_counts(self) -> str:
+        return f"{self.root}/quality/counts"
+
     @property
     def behind(self) -> str:
         return f"{self.root}/gold/behind"
@@ -143,6 +148,30 @@ def _write_dimensions(spark: SparkSession, wh: Warehouse, zones: DataFrame) -> d
     return stored
 
 
+FACT_COUNTS = T.StructType(
+    [
+        T.StructField("column_name", T.StringType()),
+        T.StructField("value", T.StringType()),
+        T.StructField("rows", T.LongType()),
+        T.StructField("repeated", T.LongType()),
+        T.StructField("feed_month", T.StringType()),
+    ]
+)
+
+
+def _count_fact(spark: SparkSession, wh: Warehouse, months: set[str] | None = None) -> None:
+    """Store the counts by which the fact is judged: of some feed months, or of all.
+
+    If none are stored, all months are counted.
+    """
+    fact = read_gold(spark, wh).fact_trips
+    if months and table_exists(spark, wh.fact_counts) and not read_table(spark, wh.fact_counts, FACT_COUNTS).isEmpty():
+        changed = fact.where(F.col("source_month").isin(*months))
+        replace_partitions(audit.fact_counts(changed), wh.fact_counts, ["feed_month"])
+    else:
+        replace_table(audit.fact_counts(fact), wh.fact_counts, ["feed_month"])
+
+
 def build_gold_mart(
     spark: SparkSession, trips: DataFrame, zones: DataFrame, wh: Warehouse, assert_after: bool = True
 ) -> tuple[Gold, DataFrame | None]:
@@ -158,14 +187,21 @@ def build_gold_mart(
     dims = _write_dimensions(spark, wh, zones)
     fact = fact_trips(trips, dims["dim_service_type"], dims["dim_zone"])
     replace_table(fact, wh.gold("fact_trips"), FACT_PARTITIONS)
+    if assert_after:
+        _count_fact(spark, wh)
+    elif table_exists(spark, wh.fact_counts):
+        replace_table(spark.createDataFrame([], FACT_COUNTS), wh.fact_counts)
     _set_whole(spark, wh, True)
     gold = read_gold(spark, wh)
-    return gold, (assert_gold(spark, gold, wh) if assert_after else None)
+    return gold, (assert_gold(spark, gold, wh, read_table(spark, wh.fact_counts, FACT_COUNTS)) if assert_after else None)
+
 
+def assert_gold(spark: SparkSession, gold: Gold, wh: Warehouse, counts: DataFrame | None = None) -> DataFrame:
+    """Evaluate the gold assertions, store the report and return it.
 
-def assert_gold(spark: SparkSession, gold: Gold, wh: Warehouse) -> DataFrame:
-    """Evaluate the gold assertions, store the report and return it."""
-    report = audit.gold_quality_report(gold)
+    ``counts`` are the stored ``fact_counts`` of this fact, if there are any.
+    """
+    report = audit.gold_quality_report(gold, counts)
     path = f"{wh.root}/quality/gold_assertions"
     replace_table(report.coalesce(1), path)
     return spark.read.parquet(path).orderBy("table_name", "column_name", "check_name")
@@ -216,7 +252,8 @@ def refresh_gold_after_reload(
 
     The slices' members are recomputed from the raw partitions alone and
     the dimensions re-derived.  If every service keeps its key, only the
-    slices' fact partitions are rewritten; if a key moved (a new service
+    slices' fact partitions are rewritten, and only their months are counted anew
+    for the assertions on the whole fact; if a key moved (a new service
     sorted before an old one), the zone lookup changed since, or a slice lost
     all its trips, the whole fact is rewritten so it stays consistent.  So it
     is after a run that was stopped part-way, and when no slice is given.
@@ -243,12 +280,14 @@ def refresh_gold_after_reload(
     if all(new_keys.get(name) == key for name, key in old_keys.items()):
         fact = fact_trips(slice_trips, dims["dim_service_type"], dims["dim_zone"])
         replace_partitions(fact, wh.gold("fact_trips"), FACT_PARTITIONS)
+        _count_fact(spark, wh, {month for month, _ in slices})
     else:
         fact = fact_trips(silver.silver_trips(raw), dims["dim_service_type"], dims["dim_zone"])
         replace_table(fact, wh.gold("fact_trips"), FACT_PARTITIONS)
+        _count_fact(spark, wh)
     _set_whole(spark, wh, True)
     gold = read_gold(spark, wh)
-    return gold, assert_gold(spark, gold, wh)
+    return gold, assert_gold(spark, gold, wh, read_table(spark, wh.fact_counts, FACT_COUNTS))
 
 
 BEHIND = "source_month string, service_type string"

@@ -135,6 +135,25 @@ def test_monthly_loads_are_logged(spark, scratch):
     ]
 
 
+def test_a_load_counts_only_its_month_for_the_assertions(spark, scratch, monkeypatch):
+    wh, counted, count = mart_jobs.Warehouse(f"{scratch}/wh"), [], audit.fact_counts
+    load_zones(spark, wh, [1, 2])
+
+    def noting(fact):
+        counted.append({r[0] for r in fact.select("source_month").distinct().collect()})
+        return count(fact)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(audit, "fact_counts", noting)
+        for service, month, trips in (("yellow", 1, 2), ("yellow", 2, 3), ("yellow", 1, 4), ("green", 2, 2)):
+            mart_jobs.load_month(spark, feed(spark, [trip()] * trips), wh, service, 2021, month, T1)
+    # The first green trips move the key of the other service, so the last load rewrites the whole fact.
+    assert counted == [{"2021-01"}, {"2021-02"}, {"2021-01"}, {"2021-01", "2021-02"}]
+    report = rows(spark.read.parquet(f"{wh.root}/quality/gold_assertions"))
+    assert report == rows(audit.gold_quality_report(mart_jobs.read_gold(spark, wh)))
+    assert ("fact_trips", "trip_fact_key", "unique", 3, False) in report and len(report) == 16
+
+
 def test_each_trip_once(spark, scratch):
     wh = mart_jobs.Warehouse(f"{scratch}/wh")
     load_zones(spark, wh, [1, 2])
